@@ -42,10 +42,12 @@ def branch_product_diversity(loans: DataFrame) -> DataFrame:
     return branch_loan_features(loans).select("branch_id", "branch_product_diversity")
 
 
-def branch_avg_repayment_rate(installments: DataFrame, loans: DataFrame) -> DataFrame:
+def branch_avg_repayment_rate(installments: DataFrame, loans: DataFrame,
+                              loan_rates: DataFrame | None = None) -> DataFrame:
     """Unweighted mean of loan on-time rates per branch."""
     branches = loans.select(F.col("id").alias("loan_id"), "branch_id")
-    return loan_ontime_rate(installments).join(branches, "loan_id", "inner").groupBy("branch_id").agg(
+    rates = loan_rates if loan_rates is not None else loan_ontime_rate(installments)
+    return rates.join(branches, "loan_id", "inner").groupBy("branch_id").agg(
         F.avg("loan_ontime_rate").alias("branch_avg_repayment_rate")
     )
 

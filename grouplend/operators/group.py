@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import (
+    clip_at_zero,
     date_at_utc_midnight,
+    elapsed_days,
     flag,
     is_non_performing,
     lower_equals,
@@ -74,9 +76,11 @@ def member_npa_flags(ageing: DataFrame) -> DataFrame:
     return ageing.groupBy("member_id").agg(F.max(flag(is_non_performing(F.col("npa_classification")))).alias("ever_npa"))
 
 
-def group_default_rate(members: DataFrame, ageing: DataFrame) -> DataFrame:
+def group_default_rate(members: DataFrame, ageing: DataFrame, member_flags: DataFrame | None = None) -> DataFrame:
     """Share of a group's members ever non-performing in any ageing snapshot."""
-    flags = member_npa_flags(ageing).withColumnRenamed("member_id", "id")
+    flags = (member_flags if member_flags is not None else member_npa_flags(ageing)).select(
+        F.col("member_id").alias("id"), "ever_npa"
+    )
     return (
         members.filter(F.col("group_id").isNotNull())
         .select("id", "group_id")
@@ -86,31 +90,55 @@ def group_default_rate(members: DataFrame, ageing: DataFrame) -> DataFrame:
     )
 
 
-def loan_ontime_rate(installments: DataFrame) -> DataFrame:
-    """Per loan: share of paid installments paid by 00:00 UTC of the due date (no grace)."""
-    paid_time = parse_payment_time(F.col("paid_at"))
-    on_time = flag(paid_time <= date_at_utc_midnight(F.col("due_date")))
+def installment_summary(installments: DataFrame) -> DataFrame:
+    """Per loan, over installments with a readable payment time: summed whole-day
+    delays (negatives as 0, null due dates skipped), their count, paid count and
+    on-time count (paid by 00:00 UTC of the due date; a null due date is late).
+
+    One aggregate serves the on-time rates and the prior-loan history."""
+    paid_time = F.col("paid_time")
+    due = F.col("_due")
+    delay = F.when(due.isNotNull(), clip_at_zero(elapsed_days(paid_time, due)))
     return (
-        installments.select("loan_id", "due_date", "paid_at")
+        installments.select(
+            "loan_id", parse_payment_time(F.col("paid_at")).alias("paid_time"),
+            date_at_utc_midnight(F.col("due_date")).alias("_due"),
+        )
         .filter(paid_time.isNotNull())
         .groupBy("loan_id")
-        .agg(F.avg(on_time).alias("loan_ontime_rate"))
+        .agg(
+            F.sum(delay).alias("delay_sum"),
+            F.count(delay).alias("delay_n"),
+            F.count(F.lit(1)).alias("paid_n"),
+            F.count_if(paid_time <= due).alias("ontime_n"),
+        )
     )
 
 
-def member_repayment_rate(installments: DataFrame, loans: DataFrame) -> DataFrame:
+def ontime_from_summary(summary: DataFrame) -> DataFrame:
+    return summary.select("loan_id", (F.col("ontime_n") / F.col("paid_n")).alias("loan_ontime_rate"))
+
+
+def loan_ontime_rate(installments: DataFrame) -> DataFrame:
+    """Per loan: share of paid installments paid by 00:00 UTC of the due date (no grace)."""
+    return ontime_from_summary(installment_summary(installments))
+
+
+def member_repayment_rate(installments: DataFrame, loans: DataFrame, loan_rates: DataFrame | None = None) -> DataFrame:
     """Per member: unweighted mean of its loans' on-time rates."""
     owners = loans.select(F.col("id").alias("loan_id"), "member_id")
+    rates = loan_rates if loan_rates is not None else loan_ontime_rate(installments)
     return (
-        loan_ontime_rate(installments).join(owners, "loan_id", "inner")
+        rates.join(owners, "loan_id", "inner")
         .groupBy("member_id")
         .agg(F.avg("loan_ontime_rate").alias("member_ontime_rate"))
     )
 
 
-def group_avg_repayment_rate(installments: DataFrame, loans: DataFrame, members: DataFrame) -> DataFrame:
+def group_avg_repayment_rate(installments: DataFrame, loans: DataFrame, members: DataFrame,
+                             loan_rates: DataFrame | None = None) -> DataFrame:
     """Mean of member means of loan on-time rates, per group (not flattened)."""
-    per_member = member_repayment_rate(installments, loans).withColumnRenamed("member_id", "id")
+    per_member = member_repayment_rate(installments, loans, loan_rates).withColumnRenamed("member_id", "id")
     return (
         members.filter(F.col("group_id").isNotNull()).select("id", "group_id")
         .join(per_member, "id", "inner")

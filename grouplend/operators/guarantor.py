@@ -38,10 +38,11 @@ def burden_score(tier: F.Column) -> F.Column:
 
 
 def guarantor_loan_features(guarantors: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Per loan of the guarantee table: the five exposure aggregates."""
+    """Per loan of the guarantee table: its guarantee rows and the five exposure aggregates."""
     latest = latest_guarantor_exposure(snapshots)
     rows = guarantors.select("loan_account_id", "guarantor_member_id").join(latest, "guarantor_member_id", "left")
     return rows.groupBy(F.col("loan_account_id").alias("loan_id")).agg(
+        F.count(F.lit(1)).alias("guarantor_count"),
         F.avg(burden_score(F.col("guarantor_burden_tier"))).alias("avg_guarantor_burden_tier"),
         F.coalesce(F.sum("contingent_principal"), F.lit(0.0)).alias("total_contingent_liability"),
         F.count_if(F.coalesce(F.col("borrowers_overdue_count"), F.lit(0)) > 0).alias("guarantors_with_overdue"),

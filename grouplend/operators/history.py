@@ -15,15 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import (
-    clip_at_zero,
-    date_at_utc_midnight,
     elapsed_days,
     flag,
     is_non_performing,
     lower_equals,
     round_half_even,
 )
-from grouplend.functions.payments import parse_payment_time
+from grouplend.operators.group import installment_summary
 
 OVERDUE_BUCKETS = [
     "overdue_0_30", "overdue_31_60", "overdue_61_90", "overdue_91_180", "overdue_181_365", "overdue_365_plus",
@@ -47,24 +45,6 @@ def member_ageing(ageing: DataFrame) -> DataFrame:
     )
 
 
-def installment_summary(installments: DataFrame) -> DataFrame:
-    """Per loan: summed delays and counts of paid, delayed-measurable and on-time installments."""
-    paid_time = parse_payment_time(F.col("paid_at"))
-    due = date_at_utc_midnight(F.col("due_date"))
-    delay = F.when(F.col("due_date").isNotNull(), clip_at_zero(elapsed_days(paid_time, due)))
-    return (
-        installments.select("loan_id", "due_date", "paid_at")
-        .filter(paid_time.isNotNull())
-        .groupBy("loan_id")
-        .agg(
-            F.sum(delay).alias("delay_sum"),
-            F.count(delay).alias("delay_n"),
-            F.count(F.lit(1)).alias("paid_n"),
-            F.count_if(paid_time <= due).alias("ontime_n"),
-        )
-    )
-
-
 def ageing_loan_summary(ageing: DataFrame) -> DataFrame:
     """Per loan id of the ageing table: its largest snapshot overdue total, and the
     member ids it was ever non-performing under."""
@@ -75,9 +55,10 @@ def ageing_loan_summary(ageing: DataFrame) -> DataFrame:
     )
 
 
-def loan_history_summary(loans: DataFrame, installments: DataFrame, ageing: DataFrame) -> DataFrame:
+def loan_history_summary(loans: DataFrame, installments: DataFrame, ageing: DataFrame,
+                         inst: DataFrame | None = None) -> DataFrame:
     """One row per disbursed loan with everything the prior-loan window folds."""
-    inst = installment_summary(installments)
+    inst = inst if inst is not None else installment_summary(installments)
     by_loan_member = ageing_loan_summary(ageing)
     max_total = by_loan_member.groupBy(F.col("loan_account_id").alias("id")).agg(F.max("max_total").alias("max_total"))
     npa_own = by_loan_member.filter(F.col("npa") == 1).select(
@@ -102,17 +83,23 @@ def loan_history_summary(loans: DataFrame, installments: DataFrame, ageing: Data
     )
 
 
-def prior_loan_history(loans: DataFrame, installments: DataFrame, ageing: DataFrame) -> DataFrame:
-    """All seven prior-loan features, one row per ``loan_accounts`` row."""
-    summary = loan_history_summary(loans, installments, ageing)
-    w = (
+def prior_window() -> Window:
+    """The member's loans disbursed strictly earlier: a range frame ending 1 microsecond before."""
+    return (
         Window.partitionBy("member_id")
         .orderBy(F.unix_micros(F.col("disbursed_at")))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    folded = summary.select(
+
+
+def fold_prior_loans(summary: DataFrame) -> DataFrame:
+    """Per disbursed loan: the seven history features plus the prior-loan count,
+    from one window pass over the per-loan summaries."""
+    w = prior_window()
+    return summary.select(
         F.col("id").alias("loan_id"),
         "disbursed_at",
+        F.count(F.lit(1)).over(w).alias("_prior"),
         F.sum("delay_sum").over(w).alias("_delay_sum"),
         F.sum("delay_n").over(w).alias("_delay_n"),
         F.sum("ontime_n").over(w).alias("_ontime_n"),
@@ -124,14 +111,21 @@ def prior_loan_history(loans: DataFrame, installments: DataFrame, ageing: DataFr
         F.sum("closed").over(w).alias("_closed"),
     ).select(
         "loan_id",
+        F.col("_prior").cast("long").alias("prior_loan_count"),
         round_half_even(F.col("_delay_sum") / F.nullif(F.col("_delay_n"), F.lit(0)), 2).alias("avg_installment_delay_days"),
         round_half_even(F.col("_ontime_n") / F.nullif(F.col("_paid_n"), F.lit(0)), 4).alias("pct_ontime_installments"),
-        F.col("_npa").alias("prior_npa_loan_count"),
-        F.col("_max_total").alias("max_overdue_amount_ever"),
+        F.coalesce(F.col("_npa"), F.lit(0)).cast("long").alias("prior_npa_loan_count"),
+        F.coalesce(F.col("_max_total"), F.lit(0.0)).alias("max_overdue_amount_ever"),
         elapsed_days(F.col("disbursed_at"), F.col("_last_closed")).alias("days_since_last_loan_closed"),
         round_half_even(F.col("_avg_duration"), 2).alias("avg_prior_loan_duration"),
-        F.col("_closed").alias("completed_loans_count"),
+        F.coalesce(F.col("_closed"), F.lit(0)).cast("long").alias("completed_loans_count"),
     )
+
+
+def prior_loan_history(loans: DataFrame, installments: DataFrame, ageing: DataFrame,
+                       inst: DataFrame | None = None) -> DataFrame:
+    """All seven prior-loan features, one row per ``loan_accounts`` row (undisbursed loans: 0 / null)."""
+    folded = fold_prior_loans(loan_history_summary(loans, installments, ageing, inst))
     return loans.select(F.col("id").alias("loan_id")).join(folded, "loan_id", "left").select(
         "loan_id",
         "avg_installment_delay_days",

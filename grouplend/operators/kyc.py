@@ -38,18 +38,20 @@ def kyc_rejected_count(kyc: DataFrame) -> DataFrame:
     return kyc_member_summary(kyc).select("member_id", "kyc_rejected_count")
 
 
-def days_registration_to_kyc_approval(kyc: DataFrame, members: DataFrame) -> DataFrame:
+def days_registration_to_kyc_approval(kyc: DataFrame, members: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Whole days from registration to the latest review time, per member."""
-    summary = kyc_member_summary(kyc).select(F.col("member_id").alias("id"), "kyc_approved_at")
+    summary = (summary if summary is not None else kyc_member_summary(kyc)).select(
+        F.col("member_id").alias("id"), "kyc_approved_at"
+    )
     return members.select("id", "created_at").join(summary, "id", "left").select(
         F.col("id").alias("member_id"),
         elapsed_days(F.col("kyc_approved_at"), F.col("created_at")).alias("days_registration_to_kyc_approval"),
     )
 
 
-def kyc_loan_features(loans: DataFrame, kyc: DataFrame) -> DataFrame:
+def kyc_loan_features(loans: DataFrame, kyc: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Per loan: days from the member's latest review to disbursal, and a before-flag."""
-    summary = kyc_member_summary(kyc).select("member_id", "kyc_approved_at")
+    summary = (summary if summary is not None else kyc_member_summary(kyc)).select("member_id", "kyc_approved_at")
     return loans.select(F.col("id").alias("loan_id"), "member_id", "disbursed_at").join(
         summary, "member_id", "left"
     ).select(

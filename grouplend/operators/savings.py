@@ -96,6 +96,7 @@ def savings_ledger_features(
     as_of,
     recent_days: int = RECENT_CREDIT_DAYS,
     trend_days: int = DEPOSIT_TREND_DAYS,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """All ledger-derived features, one row per member with at least one transaction."""
     months = _account_months(txns, as_of, recent_days, trend_days)
@@ -118,7 +119,9 @@ def savings_ledger_features(
         F.coalesce(F.sum("dr_sum"), F.lit(0.0)).alias("_dr"),
         F.count_if(F.col("month").isNotNull()).alias("_active_months"),
     )
-    summary = savings_summary(accounts, as_of).select("member_id", "savings_tenure_months")
+    summary = (summary if summary is not None else savings_summary(accounts, as_of)).select(
+        "member_id", "savings_tenure_months"
+    )
     today = F.lit(today_date(as_of))
     return per_member.join(summary, "member_id", "left").select(
         "member_id",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplend.functions.expressions import round_half_even, safe_ratio
+from grouplend.functions.expressions import elapsed_days, flag, lower_equals, round_half_even, safe_ratio
 from grouplend.operators import branch as branch_ops
 from grouplend.operators import group as group_ops
 from grouplend.operators import guarantor as guarantor_ops
@@ -81,44 +81,76 @@ ZERO_WHEN_MISSING = [
 SENSITIVE_FEATURES = ["gender", "caste_category", "marital_status"]
 
 
-def loan_grain_features(t: Tables, as_of) -> DataFrame:
-    """Every loan-grain feature, one row per ``loan_accounts`` row."""
+class SharedInputs:
+    """Aggregates several feature families need, built once per matrix."""
+
+    def __init__(self, t: Tables, as_of):
+        self.t = t
+        self.installments = group_ops.installment_summary(t["loan_installments"])
+        self.savings = savings_ops.savings_summary(t["savings_accounts"], as_of)
+        self.kyc = kyc_ops.kyc_member_summary(t["kyc_submissions"])
+        self.ageing = history_ops.member_ageing(t["loan_ageing_snapshot"])
+
+
+def loan_grain_features(t: Tables, as_of, shared: SharedInputs | None = None) -> DataFrame:
+    """Every loan-grain feature, one row per ``loan_accounts`` row.
+
+    One projection of the loan table picks up the broadcast product terms and
+    the member's KYC and savings aggregates; guarantor aggregates, the
+    prior-loan window and the on-time rate join on the loan id.
+    """
+    shared = shared or SharedInputs(t, as_of)
     loans = t["loan_accounts"]
-    base = loans.select(
-        F.col("id").alias("loan_id"), "member_id", "branch_id", "loan_cycle", "sanctioned_amount",
-        "num_installments", "is_collateral_based", "collateral_value",
+    terms = F.broadcast(t["loan_products"].select(
+        F.col("id").alias("loan_product_id"), "roi_tier_1_rate", "thrift_eligibility_multiplier", "max_loan_amount"
+    ))
+    sanctioned, maximum = F.col("sanctioned_amount"), F.col("max_loan_amount")
+    history = history_ops.fold_prior_loans(history_ops.loan_history_summary(
+        loans, t["loan_installments"], t["loan_ageing_snapshot"], shared.installments
+    ))
+    guarantors = guarantor_ops.guarantor_loan_features(t["loan_guarantors"], t["guarantor_exposure_snapshots"])
+    return (
+        loans.select(
+            F.col("id").alias("loan_id"), "member_id", "branch_id", "loan_product_id", "loan_cycle",
+            "sanctioned_amount", "num_installments", "is_collateral_based", "collateral_value", "disbursed_at",
+        )
+        .join(terms, "loan_product_id", "left")
+        .join(shared.kyc.select("member_id", "kyc_approved_at"), "member_id", "left")
+        .join(shared.savings.select("member_id", "savings_balance"), "member_id", "left")
+        .join(guarantors, "loan_id", "left")
+        .join(history, "loan_id", "left")
+        .join(group_ops.ontime_from_summary(shared.installments), "loan_id", "left")
+        .select(
+            "*",
+            round_half_even(safe_ratio(sanctioned, maximum), 4).alias("loan_to_max_ratio"),
+            round_half_even(maximum - sanctioned, 2).alias("sanctioned_vs_max_diff"),
+            round_half_even(F.col("roi_tier_1_rate") * sanctioned, 2).alias("interest_burden"),
+            product_ops.coverage_ratio().alias("collateral_coverage_ratio"),
+            elapsed_days(F.col("disbursed_at"), F.col("kyc_approved_at")).alias("days_kyc_to_loan_sanction"),
+            flag(F.col("kyc_approved_at") < F.col("disbursed_at")).alias("kyc_completed_before_loan"),
+            round_half_even(safe_ratio(F.col("savings_balance"), sanctioned), 4).alias("savings_to_loan_ratio"),
+        )
+        .drop("savings_balance", "kyc_approved_at", "max_loan_amount")
     )
-    savings = savings_ops.savings_summary(t["savings_accounts"], as_of).select("member_id", "savings_balance")
-    parts = [
-        product_ops.loan_product_features(loans, t["loan_products"]).drop(
-            "min_loan_amount", "max_loan_amount", "repayment_due_day"
-        ),
-        member_ops.prior_loan_count(loans),
-        kyc_ops.kyc_loan_features(loans, t["kyc_submissions"]),
-        guarantor_ops.guarantor_count(t["loan_guarantors"], loans),
-        guarantor_ops.guarantor_loan_features(t["loan_guarantors"], t["guarantor_exposure_snapshots"]),
-        history_ops.prior_loan_history(loans, t["loan_installments"], t["loan_ageing_snapshot"]),
-    ]
-    out = base
-    for part in parts:
-        out = out.join(part, "loan_id", "left")
-    return out.join(savings, "member_id", "left").withColumn(
-        "savings_to_loan_ratio",
-        round_half_even(safe_ratio(F.col("savings_balance"), F.col("sanctioned_amount")), 4),
-    ).drop("savings_balance")
 
 
-def member_grain_features(t: Tables, as_of) -> DataFrame:
-    """Every member-grain feature, one row per member id seen in any member-keyed source."""
+def member_grain_features(t: Tables, as_of, loan_table: DataFrame, shared: SharedInputs | None = None) -> DataFrame:
+    """Every member-grain feature, plus the inputs of the group rates, one row per member."""
+    shared = shared or SharedInputs(t, as_of)
     members = member_ops.member_features(t["members"], t["loan_accounts"], as_of)
+    status = t["members"].select(F.col("id").alias("member_id"), F.col("status").alias("_status"),
+                                 F.col("created_at").alias("_created_at"))
+    member_rates = loan_table.groupBy("member_id").agg(F.avg("loan_ontime_rate").alias("_member_ontime_rate"))
     parts = [
-        savings_ops.savings_summary(t["savings_accounts"], as_of).drop("savings_account_count"),
-        savings_ops.savings_ledger_features(t["savings_transactions"], t["savings_accounts"], as_of),
+        status,
+        shared.savings.drop("savings_account_count"),
+        savings_ops.savings_ledger_features(t["savings_transactions"], t["savings_accounts"], as_of,
+                                            summary=shared.savings),
         group_ops.last5_meetings_attendance(t["attendance_records"], t["meeting_records"]),
         group_ops.max_consecutive_missed(t["attendance_records"], t["meeting_records"]),
-        kyc_ops.kyc_member_summary(t["kyc_submissions"]).drop("kyc_approved_at"),
-        kyc_ops.days_registration_to_kyc_approval(t["kyc_submissions"], t["members"]),
-        history_ops.member_ageing(t["loan_ageing_snapshot"]),
+        shared.kyc,
+        shared.ageing,
+        member_rates,
     ]
     penalties = t.get_optional("penalty_applied")
     if penalties is not None:
@@ -126,27 +158,30 @@ def member_grain_features(t: Tables, as_of) -> DataFrame:
     out = members
     for part in parts:
         out = out.join(part, "member_id", "left")
-    return out
-
-
-def group_grain_features(t: Tables) -> DataFrame:
-    members = t["members"]
-    rates = [
-        group_ops.group_default_rate(members, t["loan_ageing_snapshot"]),
-        group_ops.group_avg_repayment_rate(t["loan_installments"], t["loan_accounts"], members),
-        group_ops.group_stability_ratio(members),
-    ]
-    out = members.filter(F.col("group_id").isNotNull()).select("group_id").distinct()
-    for part in rates:
-        out = out.join(part, "group_id", "left")
-    return out
+    return out.withColumn(
+        "days_registration_to_kyc_approval", elapsed_days(F.col("kyc_approved_at"), F.col("_created_at"))
+    ).drop("kyc_approved_at", "_created_at")
+
+
+def group_grain_features(member_table: DataFrame) -> DataFrame:
+    """Group default, repayment and stability rates from the member table (one aggregate)."""
+    active = lower_equals(F.col("_status"), "active")
+    return member_table.filter(F.col("group_id").isNotNull()).groupBy("group_id").agg(
+        F.avg(F.coalesce(F.col("ever_npa"), F.lit(0))).alias("group_default_rate"),
+        F.avg("_member_ontime_rate").alias("group_avg_repayment_rate"),
+        (F.nullif(F.count_if(active), F.lit(0)) / F.count(F.lit(1))).alias("group_stability_ratio"),
+    )
 
 
-def branch_grain_features(t: Tables) -> DataFrame:
-    loans = t["loan_accounts"]
-    out = branch_ops.branch_loan_features(loans)
+def branch_grain_features(t: Tables, loan_table: DataFrame) -> DataFrame:
+    """Branch rates from the loan table (one aggregate) and the ageing snapshots."""
+    out = loan_table.groupBy("branch_id").agg(
+        F.avg("sanctioned_amount").alias("branch_avg_sanctioned_amount"),
+        F.avg(flag(F.col("disbursed_at").isNotNull())).alias("branch_approval_rate"),
+        F.count_distinct("loan_product_id").alias("branch_product_diversity"),
+        F.avg("loan_ontime_rate").alias("branch_avg_repayment_rate"),
+    )
     out = out.join(branch_ops.branch_npa_rate(t["loan_ageing_snapshot"]), "branch_id", "left")
-    out = out.join(branch_ops.branch_avg_repayment_rate(t["loan_installments"], loans), "branch_id", "left")
     branches = t.get_optional("branches")
     if branches is not None:
         out = out.join(branches.select(F.col("id").alias("branch_id"), "branch_type"), "branch_id", "left")
@@ -177,12 +212,13 @@ def feature_matrix(t: Tables, as_of, grace_days: int = label_ops.DEFAULT_GRACE_D
     if labels is None:
         labels = label_ops.fpd_label(t["loan_installments"], as_of, grace_days)
     spine = labels.select("installment_id", "loan_id", "fpd")
-    loans = loan_grain_features(t, as_of)
-    members = member_grain_features(t, as_of)
-    groups = group_grain_features(t)
-    branches = branch_grain_features(t)
+    shared = SharedInputs(t, as_of)
+    loans = loan_grain_features(t, as_of, shared)
+    members = member_grain_features(t, as_of, loans, shared)
+    groups = group_grain_features(members)
+    branches = branch_grain_features(t, loans)
     joined = (
-        spine.join(loans, "loan_id", "left")
+        spine.join(loans.drop("loan_product_id", "disbursed_at", "loan_ontime_rate"), "loan_id", "left")
         .join(members, "member_id", "left")
         .join(groups, "group_id", "left")
         .join(branches, "branch_id", "left")
