@@ -111,3 +111,22 @@ def lower_equals(text: Column, word: str) -> Column:
 
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
+
+
+# DuckDB forms of the rules above, for reference SQL.
+def days_sql(later: str, earlier: str) -> str:
+    """Whole days rounded down between two TIMESTAMPTZ expressions."""
+    return f"CAST(floor((epoch_us({later}) - epoch_us({earlier})) / 86400000000.0) AS BIGINT)"
+
+
+def utc_midnight_sql(date_expr: str) -> str:
+    return f"timezone('UTC', CAST({date_expr} AS TIMESTAMP))"
+
+
+def round_even_sql(expr: str, digits: int) -> str:
+    scale = 10 ** digits
+    return f"(round_even(CAST({expr} AS DOUBLE) * {scale}, 0) / {scale})"
+
+
+AS_OF_SQL_LITERAL = "TIMESTAMPTZ '2025-09-01 00:00:00+00'"
+TODAY_SQL_LITERAL = "DATE '2025-09-01'"

@@ -44,3 +44,11 @@ def is_unreadable_payment(text: Column) -> Column:
     """paid_at is present and non-blank but does not read as a time."""
     t = _trimmed(text)
     return t.isNotNull() & (F.length(t) > 0) & parse_payment_time(text).isNull()
+
+
+# DuckDB form of ``parse_payment_time`` over a ``paid_at`` column, for reference SQL.
+PAID_TIME_EXPR = r"""CASE WHEN regexp_full_match(trim(paid_at),
+    '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
+  THEN TRY_CAST(CASE WHEN length(trim(paid_at)) = 10 THEN trim(paid_at) || ' 00:00:00+00:00'
+                     WHEN regexp_matches(trim(paid_at), '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN trim(paid_at)
+                     ELSE trim(paid_at) || '+00:00' END AS TIMESTAMPTZ) END"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import flag, is_non_performing
-from grouplend.operators.group import loan_ontime_rate
+from grouplend.operators.group import LOAN_ONTIME_RATE_CTE, loan_ontime_rate
 
 
 def branch_npa_rate(ageing: DataFrame) -> DataFrame:
@@ -58,3 +58,20 @@ def branch_type(loans: DataFrame, branches: DataFrame) -> DataFrame:
     return loans.select(F.col("id").alias("loan_id"), "branch_id").join(dim, "branch_id", "left").select(
         "loan_id", "branch_id", "branch_type"
     )
+
+
+# ---- reference SQL (DuckDB)
+
+BRANCH_NPA_RATE_SQL = """SELECT branch_id,
+       avg(CASE WHEN npa_classification IS DISTINCT FROM 'standard' THEN 1.0 ELSE 0.0 END) AS branch_npa_rate
+FROM (SELECT DISTINCT * FROM loan_ageing_snapshot) GROUP BY branch_id"""
+BRANCH_AVG_SANCTIONED_AMOUNT_SQL = """SELECT branch_id, avg(sanctioned_amount) AS branch_avg_sanctioned_amount
+FROM loan_accounts GROUP BY branch_id"""
+BRANCH_APPROVAL_RATE_SQL = """SELECT branch_id,
+       avg(CASE WHEN disbursed_at IS NOT NULL THEN 1.0 ELSE 0.0 END) AS branch_approval_rate
+FROM loan_accounts GROUP BY branch_id"""
+BRANCH_PRODUCT_DIVERSITY_SQL = """SELECT branch_id, count(DISTINCT loan_product_id) AS branch_product_diversity
+FROM loan_accounts GROUP BY branch_id"""
+BRANCH_AVG_REPAYMENT_RATE_SQL = f"""WITH {LOAN_ONTIME_RATE_CTE}
+SELECT a.branch_id, avg(r.loan_ontime_rate) AS branch_avg_repayment_rate
+FROM loan_rates r JOIN loan_accounts a ON a.id = r.loan_id GROUP BY a.branch_id"""

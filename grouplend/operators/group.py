@@ -18,7 +18,7 @@ from grouplend.functions.expressions import (
     is_non_performing,
     lower_equals,
 )
-from grouplend.functions.payments import parse_payment_time
+from grouplend.functions.payments import PAID_TIME_EXPR, parse_payment_time
 
 RECENT_MEETINGS = 5
 
@@ -155,3 +155,53 @@ def group_stability_ratio(members: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg((F.nullif(F.count_if(active), F.lit(0)) / F.count(F.lit(1))).alias("group_stability_ratio"))
     )
+
+
+# ---- reference SQL (DuckDB)
+
+_SELECTED_MEETINGS = """(SELECT id FROM (
+    SELECT id, row_number() OVER (PARTITION BY group_id ORDER BY meeting_date DESC NULLS FIRST, id DESC) AS rn
+    FROM meeting_records) WHERE rn <= 5)"""
+LAST5_MEETINGS_ATTENDANCE_SQL = f"""SELECT member_id,
+       count(*) FILTER (WHERE present AND meeting_id IN {_SELECTED_MEETINGS}) AS last5_meetings_attendance
+FROM attendance_records GROUP BY member_id"""
+MAX_CONSECUTIVE_MISSED_SQL = """WITH matched AS (
+  SELECT a.id AS attendance_id, a.member_id, a.meeting_id, a.present, m.meeting_date
+  FROM attendance_records a JOIN meeting_records m ON m.id = a.meeting_id
+),
+islands AS (
+  SELECT member_id, COALESCE(NOT present, false) AS miss,
+         sum(CASE WHEN COALESCE(NOT present, false) THEN 0 ELSE 1 END)
+           OVER (PARTITION BY member_id ORDER BY meeting_date ASC NULLS LAST, meeting_id, attendance_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island
+  FROM matched
+),
+runs AS (SELECT member_id, max(n) AS longest FROM
+           (SELECT member_id, island, count(*) FILTER (WHERE miss) AS n FROM islands GROUP BY member_id, island)
+         GROUP BY member_id)
+SELECT m.member_id, COALESCE(r.longest, 0) AS max_consecutive_missed
+FROM (SELECT DISTINCT member_id FROM attendance_records) m LEFT JOIN runs r ON r.member_id = m.member_id"""
+GROUP_DEFAULT_RATE_SQL = """WITH flags AS (
+  SELECT member_id, max(CASE WHEN npa_classification IS DISTINCT FROM 'standard' THEN 1 ELSE 0 END) AS f
+  FROM loan_ageing_snapshot GROUP BY member_id
+)
+SELECT m.group_id, avg(COALESCE(f.f, 0)) AS group_default_rate
+FROM members m LEFT JOIN flags f ON f.member_id = m.id WHERE m.group_id IS NOT NULL GROUP BY m.group_id"""
+LOAN_ONTIME_RATE_CTE = f"""paid AS (
+  SELECT loan_id, due_date, {PAID_TIME_EXPR} AS paid_time FROM loan_installments
+),
+loan_rates AS (
+  SELECT loan_id,
+         count(*) FILTER (WHERE paid_time <= timezone('UTC', CAST(due_date AS TIMESTAMP))) / count(*) AS loan_ontime_rate
+  FROM paid WHERE paid_time IS NOT NULL GROUP BY loan_id
+)"""
+LOAN_ONTIME_RATE_SQL = f"WITH {LOAN_ONTIME_RATE_CTE} SELECT * FROM loan_rates"
+GROUP_AVG_REPAYMENT_RATE_SQL = f"""WITH {LOAN_ONTIME_RATE_CTE},
+member_rates AS (SELECT a.member_id, avg(r.loan_ontime_rate) AS rate
+                 FROM loan_rates r JOIN loan_accounts a ON a.id = r.loan_id GROUP BY a.member_id)
+SELECT m.group_id, avg(r.rate) AS group_avg_repayment_rate
+FROM members m JOIN member_rates r ON r.member_id = m.id WHERE m.group_id IS NOT NULL GROUP BY m.group_id"""
+GROUP_STABILITY_RATIO_SQL = """SELECT group_id,
+       CASE WHEN count(*) FILTER (WHERE lower(status) = 'active') > 0
+            THEN count(*) FILTER (WHERE lower(status) = 'active') / count(*) END AS group_stability_ratio
+FROM members WHERE group_id IS NOT NULL GROUP BY group_id"""

@@ -73,3 +73,31 @@ total_contingent_liability = _projection("total_contingent_liability")
 guarantors_with_overdue = _projection("guarantors_with_overdue")
 has_circular_guarantee = _projection("has_circular_guarantee")
 avg_active_guarantees_per_guar = _projection("avg_active_guarantees_per_guar")
+
+
+# ---- reference SQL (DuckDB)
+
+_ORDER = "(snapshot_date IS NULL, snapshot_date, id)"
+LATEST_EXPOSURE_CTE = "latest AS (\n  SELECT guarantor_member_id,\n" + ",\n".join(
+    f"         arg_max({c}, {_ORDER}) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in EXPOSURE_COLUMNS
+) + "\n  FROM guarantor_exposure_snapshots GROUP BY guarantor_member_id\n)"
+_LOAN_AGG_CTE = f"""{LATEST_EXPOSURE_CTE},
+loan_agg AS (
+  SELECT g.loan_account_id AS loan_id,
+         avg(CASE upper(l.guarantor_burden_tier) WHEN 'LOW' THEN 1 WHEN 'MEDIUM' THEN 2 WHEN 'HIGH' THEN 3
+                  WHEN 'VERY_HIGH' THEN 4 END) AS avg_guarantor_burden_tier,
+         COALESCE(sum(l.contingent_principal), 0.0) AS total_contingent_liability,
+         count(*) FILTER (WHERE COALESCE(l.borrowers_overdue_count, 0) > 0) AS guarantors_with_overdue,
+         bool_or(l.circular_guarantee_flag) AS has_circular_guarantee,
+         avg(l.active_guarantee_count) AS avg_active_guarantees_per_guar
+  FROM loan_guarantors g LEFT JOIN latest l ON l.guarantor_member_id = g.guarantor_member_id
+  GROUP BY g.loan_account_id
+)"""
+LATEST_GUARANTOR_EXPOSURE_SQL = f"WITH {LATEST_EXPOSURE_CTE} SELECT * FROM latest"
+GUARANTOR_COUNT_SQL = """SELECT a.id AS loan_id, count(g.id) AS guarantor_count
+FROM loan_accounts a LEFT JOIN loan_guarantors g ON g.loan_account_id = a.id GROUP BY a.id"""
+AVG_GUARANTOR_BURDEN_TIER_SQL = f"WITH {_LOAN_AGG_CTE} SELECT loan_id, avg_guarantor_burden_tier FROM loan_agg"
+TOTAL_CONTINGENT_LIABILITY_SQL = f"WITH {_LOAN_AGG_CTE} SELECT loan_id, total_contingent_liability FROM loan_agg"
+GUARANTORS_WITH_OVERDUE_SQL = f"WITH {_LOAN_AGG_CTE} SELECT loan_id, guarantors_with_overdue FROM loan_agg"
+HAS_CIRCULAR_GUARANTEE_SQL = f"WITH {_LOAN_AGG_CTE} SELECT loan_id, has_circular_guarantee FROM loan_agg"
+AVG_ACTIVE_GUARANTEES_PER_GUAR_SQL = f"WITH {_LOAN_AGG_CTE} SELECT loan_id, avg_active_guarantees_per_guar FROM loan_agg"

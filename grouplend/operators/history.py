@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import (
+    days_sql,
     elapsed_days,
     flag,
     is_non_performing,
     lower_equals,
+    round_even_sql,
     round_half_even,
 )
+from grouplend.functions.payments import PAID_TIME_EXPR
 from grouplend.operators.group import installment_summary
 
 OVERDUE_BUCKETS = [
@@ -154,3 +157,57 @@ max_overdue_amount_ever = _projection("max_overdue_amount_ever")
 days_since_last_loan_closed = _projection("days_since_last_loan_closed")
 avg_prior_loan_duration = _projection("avg_prior_loan_duration")
 completed_loans_count = _projection("completed_loans_count")
+
+
+# ---- reference SQL (DuckDB): prior loans as an explicit self-join
+
+MEMBER_AGEING_SQL = """SELECT member_id,
+       max(CASE WHEN npa_classification IS DISTINCT FROM 'standard' THEN 1 ELSE 0 END) AS ever_npa,
+       max(overdue_0_30) AS max_overdue_0_30, max(overdue_31_60) AS max_overdue_31_60,
+       max(par_30_amount) AS max_par30_amount, max(par_90_amount) AS max_par90_amount
+FROM loan_ageing_snapshot GROUP BY member_id"""
+_PRIOR_CTE = f"""prior AS (
+  SELECT a.id AS loan_id, a.member_id, a.disbursed_at AS at, b.id AS prior_id, b.status AS prior_status,
+         b.disbursed_at AS prior_disbursed_at, b.updated_at AS prior_updated_at
+  FROM loan_accounts a JOIN loan_accounts b
+    ON b.member_id = a.member_id AND b.disbursed_at IS NOT NULL AND b.disbursed_at < a.disbursed_at
+),
+inst AS (
+  SELECT loan_id, {PAID_TIME_EXPR} AS paid_time, timezone('UTC', CAST(due_date AS TIMESTAMP)) AS due
+  FROM loan_installments
+)"""
+AVG_INSTALLMENT_DELAY_DAYS_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, avg(greatest({days_sql('i.paid_time', 'i.due')}, 0)) AS v
+      FROM prior p JOIN inst i ON i.loan_id = p.prior_id
+      WHERE i.paid_time IS NOT NULL AND i.due IS NOT NULL GROUP BY p.loan_id)
+SELECT a.id AS loan_id, {round_even_sql('d.v', 2)} AS avg_installment_delay_days
+FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""
+PCT_ONTIME_INSTALLMENTS_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, count(*) FILTER (WHERE i.paid_time <= i.due) / count(*) AS v
+      FROM prior p JOIN inst i ON i.loan_id = p.prior_id WHERE i.paid_time IS NOT NULL GROUP BY p.loan_id)
+SELECT a.id AS loan_id, {round_even_sql('d.v', 4)} AS pct_ontime_installments
+FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""
+PRIOR_NPA_LOAN_COUNT_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, count(DISTINCT p.prior_id) AS v FROM prior p
+      WHERE EXISTS (SELECT 1 FROM loan_ageing_snapshot s WHERE s.loan_account_id = p.prior_id
+                    AND s.member_id = p.member_id AND s.npa_classification IS DISTINCT FROM 'standard')
+      GROUP BY p.loan_id)
+SELECT a.id AS loan_id, COALESCE(d.v, 0) AS prior_npa_loan_count FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""
+MAX_OVERDUE_AMOUNT_EVER_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, max(COALESCE(s.overdue_0_30, 0) + COALESCE(s.overdue_31_60, 0) + COALESCE(s.overdue_61_90, 0)
+                            + COALESCE(s.overdue_91_180, 0) + COALESCE(s.overdue_181_365, 0)
+                            + COALESCE(s.overdue_365_plus, 0)) AS v
+      FROM prior p JOIN loan_ageing_snapshot s ON s.loan_account_id = p.prior_id GROUP BY p.loan_id)
+SELECT a.id AS loan_id, COALESCE(d.v, 0.0) AS max_overdue_amount_ever FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""
+_CLOSED = "lower(p.prior_status) = 'closed'"
+DAYS_SINCE_LAST_LOAN_CLOSED_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, any_value(p.at) AS at, max(p.prior_updated_at) AS last FROM prior p WHERE {_CLOSED} GROUP BY p.loan_id)
+SELECT a.id AS loan_id, {days_sql('d.at', 'd.last')} AS days_since_last_loan_closed
+FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""
+AVG_PRIOR_LOAN_DURATION_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, avg({days_sql('p.prior_updated_at', 'p.prior_disbursed_at')}) AS v
+      FROM prior p WHERE {_CLOSED} GROUP BY p.loan_id)
+SELECT a.id AS loan_id, {round_even_sql('d.v', 2)} AS avg_prior_loan_duration FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""
+COMPLETED_LOANS_COUNT_SQL = f"""WITH {_PRIOR_CTE},
+d AS (SELECT p.loan_id, count(*) AS v FROM prior p WHERE {_CLOSED} GROUP BY p.loan_id)
+SELECT a.id AS loan_id, COALESCE(d.v, 0) AS completed_loans_count FROM loan_accounts a LEFT JOIN d ON d.loan_id = a.id"""

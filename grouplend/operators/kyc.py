@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplend.functions.expressions import elapsed_days, flag, latest_non_null, lower_equals
+from grouplend.functions.expressions import days_sql, elapsed_days, flag, latest_non_null, lower_equals
 
 
 def kyc_member_summary(kyc: DataFrame) -> DataFrame:
@@ -67,3 +67,29 @@ def days_kyc_to_loan_sanction(loans: DataFrame, kyc: DataFrame) -> DataFrame:
 
 def kyc_completed_before_loan(loans: DataFrame, kyc: DataFrame) -> DataFrame:
     return kyc_loan_features(loans, kyc).select("loan_id", "kyc_completed_before_loan")
+
+
+# ---- reference SQL (DuckDB)
+
+KYC_SUMMARY_CTE = f"""kyc AS (
+  SELECT member_id,
+         arg_max(status, (created_at, id)) FILTER (WHERE status IS NOT NULL) AS kyc_status,
+         arg_max({days_sql('reviewed_at', 'created_at')}, (created_at, id)) FILTER (WHERE reviewed_at IS NOT NULL)
+           AS kyc_days_to_review,
+         arg_max(reviewed_at, (created_at, id)) FILTER (WHERE reviewed_at IS NOT NULL) AS kyc_approved_at,
+         count(*) AS kyc_attempt_count,
+         count(*) FILTER (WHERE lower(status) = 'rejected') AS kyc_rejected_count
+  FROM kyc_submissions GROUP BY member_id
+)"""
+KYC_LATEST_SQL = f"WITH {KYC_SUMMARY_CTE} SELECT member_id, kyc_status, kyc_days_to_review, kyc_approved_at FROM kyc"
+KYC_ATTEMPT_COUNT_SQL = f"WITH {KYC_SUMMARY_CTE} SELECT member_id, kyc_attempt_count FROM kyc"
+KYC_REJECTED_COUNT_SQL = f"WITH {KYC_SUMMARY_CTE} SELECT member_id, kyc_rejected_count FROM kyc"
+DAYS_REGISTRATION_TO_KYC_APPROVAL_SQL = f"""WITH {KYC_SUMMARY_CTE}
+SELECT m.id AS member_id, {days_sql('k.kyc_approved_at', 'm.created_at')} AS days_registration_to_kyc_approval
+FROM members m LEFT JOIN kyc k ON k.member_id = m.id"""
+DAYS_KYC_TO_LOAN_SANCTION_SQL = f"""WITH {KYC_SUMMARY_CTE}
+SELECT a.id AS loan_id, {days_sql('a.disbursed_at', 'k.kyc_approved_at')} AS days_kyc_to_loan_sanction
+FROM loan_accounts a LEFT JOIN kyc k ON k.member_id = a.member_id"""
+KYC_COMPLETED_BEFORE_LOAN_SQL = f"""WITH {KYC_SUMMARY_CTE}
+SELECT a.id AS loan_id, CASE WHEN k.kyc_approved_at < a.disbursed_at THEN 1 ELSE 0 END AS kyc_completed_before_loan
+FROM loan_accounts a LEFT JOIN kyc k ON k.member_id = a.member_id"""

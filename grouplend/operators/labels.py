@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import (
+    AS_OF_SQL_LITERAL,
     as_of_literal,
     date_at_utc_midnight,
+    round_even_sql,
     round_half_even,
     safe_ratio,
+    utc_midnight_sql,
 )
-from grouplend.functions.payments import parse_payment_time
+from grouplend.functions.payments import PAID_TIME_EXPR, parse_payment_time
 
 DEFAULT_GRACE_DAYS = 5
 
@@ -151,3 +154,55 @@ def loan_status_distribution(loans: DataFrame) -> DataFrame:
 def fpd_distribution(labels: DataFrame) -> DataFrame:
     """Labelled rows and share per label value."""
     return value_distribution(labels.select("fpd"), "fpd", "rows")
+
+
+# ---- reference SQL (DuckDB, as-of 2025-09-01 00:00 UTC, grace 5 days)
+
+_FIRST_CTE = f"""first_inst AS (
+  SELECT id AS installment_id, loan_id, due_date, {PAID_TIME_EXPR} AS paid_time,
+         {utc_midnight_sql('due_date')} + INTERVAL 5 DAY AS fpd_deadline
+  FROM loan_installments WHERE installment_number = 1
+)"""
+LABELS_CTE = f"""{_FIRST_CTE},
+labels AS (
+  SELECT *, CASE WHEN paid_time IS NULL OR paid_time > fpd_deadline THEN 1 ELSE 0 END AS fpd
+  FROM first_inst WHERE fpd_deadline < {AS_OF_SQL_LITERAL}
+)"""
+SPINE_CTE = f"""{LABELS_CTE},
+spine AS (
+  SELECT l.installment_id, l.loan_id, l.fpd, a.member_id, a.branch_id, a.loan_product_id, a.loan_cycle,
+         a.sanctioned_amount, a.num_installments, a.is_collateral_based, a.collateral_value, a.disbursed_at,
+         a.status AS loan_status
+  FROM labels l LEFT JOIN loan_accounts a ON a.id = l.loan_id
+)"""
+
+FIRST_INSTALLMENTS_SQL = f"WITH {_FIRST_CTE} SELECT * FROM first_inst"
+MATURED_FIRST_INSTALLMENTS_SQL = (
+    f"WITH {_FIRST_CTE} SELECT * FROM first_inst WHERE fpd_deadline < {AS_OF_SQL_LITERAL}"
+)
+FPD_LABEL_SQL = f"WITH {LABELS_CTE} SELECT * FROM labels"
+LOAN_SPINE_SQL = f"WITH {SPINE_CTE} SELECT * FROM spine"
+DEFAULT_RATE_SQL = f"""WITH {LABELS_CTE}
+SELECT count(*) AS total, count(*) FILTER (WHERE fpd = 1) AS defaults, count(*) FILTER (WHERE fpd = 0) AS non_defaults,
+       CASE WHEN count(*) > 0 THEN {round_even_sql('100.0 * count(*) FILTER (WHERE fpd = 1) / count(*)', 2)} END
+         AS default_pct
+FROM labels"""
+DEFAULT_RATE_BY_BRANCH_SQL = f"""WITH {SPINE_CTE}
+SELECT branch_id, count(*) AS labelled, count(*) FILTER (WHERE fpd = 1) AS defaults,
+       count(*) FILTER (WHERE fpd = 1) / count(*) AS default_rate
+FROM spine WHERE branch_id IS NOT NULL GROUP BY branch_id"""
+DEFAULT_RATE_BY_PRODUCT_CYCLE_SQL = f"""WITH {SPINE_CTE}
+SELECT s.loan_product_id, s.loan_cycle, any_value(p.product_name) AS product_name, count(*) AS labelled,
+       count(*) FILTER (WHERE fpd = 1) AS defaults, count(*) FILTER (WHERE fpd = 1) / count(*) AS default_rate
+FROM spine s LEFT JOIN loan_products p ON p.id = s.loan_product_id
+WHERE s.member_id IS NOT NULL GROUP BY s.loan_product_id, s.loan_cycle"""
+DEFAULT_RATE_BY_DISBURSAL_MONTH_SQL = f"""WITH {SPINE_CTE}
+SELECT CAST(date_trunc('month', timezone('UTC', disbursed_at)) AS DATE) AS disbursal_month, count(*) AS labelled,
+       count(*) FILTER (WHERE fpd = 1) AS defaults, count(*) FILTER (WHERE fpd = 1) / count(*) AS default_rate
+FROM spine WHERE disbursed_at IS NOT NULL GROUP BY 1"""
+LOAN_STATUS_DISTRIBUTION_SQL = f"""SELECT status, count(*) AS loans,
+       {round_even_sql('100.0 * count(*) / sum(count(*)) OVER ()', 2)} AS pct
+FROM loan_accounts GROUP BY status"""
+FPD_DISTRIBUTION_SQL = f"""WITH {LABELS_CTE}
+SELECT fpd, count(*) AS rows, {round_even_sql('100.0 * count(*) / sum(count(*)) OVER ()', 2)} AS pct
+FROM labels GROUP BY fpd"""

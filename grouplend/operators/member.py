@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import (
+    TODAY_SQL_LITERAL,
     date_at_utc_midnight,
+    days_sql,
+    utc_midnight_sql,
     elapsed_days,
     safe_ratio,
     today_date,
@@ -126,3 +129,37 @@ def prior_loan_count(loans: DataFrame) -> DataFrame:
     return loans.select(F.col("id").alias("loan_id")).join(counted, "loan_id", "left").select(
         "loan_id", F.coalesce(F.col("prior_loan_count"), F.lit(0)).cast("long").alias("prior_loan_count")
     )
+
+
+# ---- reference SQL (DuckDB, as-of 2025-09-01 00:00 UTC)
+
+_TODAY = utc_midnight_sql(TODAY_SQL_LITERAL)
+_RHYTHM_CTE = f"""rhythm AS (
+  SELECT member_id, min(disbursed_at) AS first_disbursed_at, count(*) AS n, avg(gap) AS avg_loan_gap_days
+  FROM (SELECT member_id, disbursed_at,
+               {days_sql('disbursed_at', 'lag(disbursed_at) OVER (PARTITION BY member_id ORDER BY disbursed_at, id)')} AS gap
+        FROM loan_accounts WHERE disbursed_at IS NOT NULL)
+  GROUP BY member_id
+)"""
+
+MEMBER_AGE_TENURE_SQL = f"""SELECT id AS member_id,
+       {days_sql(_TODAY, utc_midnight_sql('date_of_birth'))} AS member_age,
+       {days_sql(_TODAY, 'created_at')} AS member_tenure
+FROM members"""
+MEMBER_PROFILE_SQL = """SELECT id AS member_id, CASE WHEN aadhar_number IS NOT NULL THEN 1 ELSE 0 END AS is_aadhar_verified,
+       gender, occupation, caste_category, marital_status
+FROM members"""
+DAYS_TO_FIRST_LOAN_SQL = f"""WITH {_RHYTHM_CTE}
+SELECT m.id AS member_id, {days_sql('r.first_disbursed_at', 'm.created_at')} AS days_to_first_loan
+FROM members m LEFT JOIN rhythm r ON r.member_id = m.id"""
+PRIOR_LOAN_COUNT_SQL = """SELECT a.id AS loan_id,
+       (SELECT count(*) FROM loan_accounts b WHERE b.member_id = a.member_id AND b.disbursed_at IS NOT NULL
+          AND b.disbursed_at < a.disbursed_at) AS prior_loan_count
+FROM loan_accounts a"""
+AVG_LOAN_GAP_DAYS_SQL = f"""WITH {_RHYTHM_CTE}
+SELECT m.id AS member_id, r.avg_loan_gap_days FROM members m LEFT JOIN rhythm r ON r.member_id = m.id"""
+LOAN_FREQUENCY_PER_YEAR_SQL = f"""WITH {_RHYTHM_CTE}
+SELECT m.id AS member_id,
+       CASE WHEN r.n > 0 AND {days_sql(_TODAY, 'm.created_at')} <> 0
+            THEN r.n / ({days_sql(_TODAY, 'm.created_at')} / 365.0) END AS loan_frequency_per_year
+FROM members m LEFT JOIN rhythm r ON r.member_id = m.id"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplend.functions.expressions import round_half_even, safe_ratio
+from grouplend.functions.expressions import round_even_sql, round_half_even, safe_ratio
+from grouplend.operators.labels import SPINE_CTE
 
 PRODUCT_TERMS = [
     "roi_tier_1_rate", "thrift_eligibility_multiplier", "min_loan_amount", "max_loan_amount", "repayment_due_day",
@@ -78,3 +79,31 @@ def collateral_coverage_bands(spine: DataFrame, loans: DataFrame) -> DataFrame:
         pct.alias("pct_above_one"),
         round_half_even(F.lit(100.0) - pct, 2).alias("pct_not_above_one"),
     )
+
+
+# ---- reference SQL (DuckDB)
+
+_TERMS = """loan_accounts a LEFT JOIN loan_products p ON p.id = a.loan_product_id"""
+PRODUCT_TERMS_SQL = f"""SELECT a.id AS loan_id, p.roi_tier_1_rate, p.thrift_eligibility_multiplier, p.min_loan_amount,
+       p.max_loan_amount, p.repayment_due_day FROM {_TERMS}"""
+LOAN_TO_MAX_RATIO_SQL = f"""SELECT a.id AS loan_id,
+       CASE WHEN p.max_loan_amount <> 0 THEN {round_even_sql('a.sanctioned_amount / p.max_loan_amount', 4)} END
+         AS loan_to_max_ratio FROM {_TERMS}"""
+SANCTIONED_VS_MAX_DIFF_SQL = f"""SELECT a.id AS loan_id,
+       {round_even_sql('p.max_loan_amount - a.sanctioned_amount', 2)} AS sanctioned_vs_max_diff FROM {_TERMS}"""
+INTEREST_BURDEN_SQL = f"""SELECT a.id AS loan_id,
+       {round_even_sql('p.roi_tier_1_rate * a.sanctioned_amount', 2)} AS interest_burden FROM {_TERMS}"""
+_COVERAGE = (f"COALESCE(CASE WHEN sanctioned_amount <> 0 THEN "
+             f"{round_even_sql('collateral_value / sanctioned_amount', 4)} END, 0.0)")
+COLLATERAL_COVERAGE_RATIO_SQL = f"SELECT id AS loan_id, {_COVERAGE} AS collateral_coverage_ratio FROM loan_accounts"
+COLLATERAL_COVERAGE_BANDS_SQL = f"""WITH {SPINE_CTE},
+cov AS (SELECT COALESCE(c.r, 0.0) AS cov FROM spine s
+        LEFT JOIN (SELECT id, {_COVERAGE} AS r FROM loan_accounts) c ON c.id = s.loan_id)
+SELECT count(*) FILTER (WHERE cov > 1) AS above_one, count(*) FILTER (WHERE cov = 1) AS equal_one,
+       count(*) FILTER (WHERE cov < 1) AS below_one,
+       CASE WHEN count(*) > 0 THEN {round_even_sql('100.0 * count(*) FILTER (WHERE cov > 1) / count(*)', 2)} END
+         AS pct_above_one,
+       CASE WHEN count(*) > 0 THEN {round_even_sql(
+           '100.0 - ' + round_even_sql('100.0 * count(*) FILTER (WHERE cov > 1) / count(*)', 2), 2)} END
+         AS pct_not_above_one
+FROM cov"""

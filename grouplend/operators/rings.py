@@ -146,3 +146,28 @@ def circular_guarantee_rings(guarantors: DataFrame, loans: DataFrame) -> DataFra
         .filter(F.col("ring_size") >= 2)
         .select("member_id", F.col("component").alias("ring_id"), "ring_size")
     )
+
+
+# ---- reference SQL (DuckDB): mutual reachability by a recursive closure
+
+CIRCULAR_GUARANTEE_RINGS_SQL = """WITH RECURSIVE edges AS (
+  SELECT DISTINCT g.guarantor_member_id AS src, a.member_id AS dst
+  FROM loan_guarantors g JOIN loan_accounts a ON a.id = g.loan_account_id
+  WHERE g.guarantor_member_id <> a.member_id
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst
+),
+mutual AS (
+  SELECT r.src AS member_id, r.dst AS other FROM reach r JOIN reach b ON b.src = r.dst AND b.dst = r.src
+),
+rings AS (
+  SELECT member_id, least(member_id, min(other)) AS ring_id, count(DISTINCT other) AS others
+  FROM mutual GROUP BY member_id
+)
+SELECT member_id, ring_id, CAST(others + CASE WHEN EXISTS (
+         SELECT 1 FROM mutual m WHERE m.member_id = rings.member_id AND m.other = rings.member_id) THEN 0 ELSE 1 END
+       AS BIGINT) AS ring_size
+FROM rings"""

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplend.functions.expressions import (
+    TODAY_SQL_LITERAL,
     clip_at_zero,
     days_between_dates,
     floor_div,
+    round_even_sql,
     round_half_even,
     safe_ratio,
     today_date,
@@ -168,3 +170,51 @@ def penalty_count(penalties: DataFrame, as_of="2025-09-01") -> DataFrame:
 
 def recent_penalty_flag(penalties: DataFrame, as_of="2025-09-01", recent_days: int = 90) -> DataFrame:
     return penalty_features(penalties, as_of, recent_days).select("member_id", "recent_penalty_flag")
+
+
+# ---- reference SQL (DuckDB, as-of 2025-09-01)
+
+_SUMMARY_CTE = f"""summary AS (
+  SELECT member_id, COALESCE(sum(balance), 0.0) AS savings_balance,
+         CAST(floor(({TODAY_SQL_LITERAL} - min(opening_date)) / 30.0) AS BIGINT) AS savings_tenure_months,
+         count(*) AS savings_account_count
+  FROM savings_accounts GROUP BY member_id
+)"""
+_LEDGER_CTE = f"""{_SUMMARY_CTE},
+ledger AS (
+  SELECT a.member_id, t.* FROM (SELECT DISTINCT * FROM savings_transactions) t
+  JOIN savings_accounts a ON a.id = t.savings_account_id
+),
+per_member AS (
+  SELECT member_id,
+         avg(sav_cr) FILTER (WHERE fin_st_dt >= {TODAY_SQL_LITERAL} - INTERVAL 180 DAY) AS avg_monthly_deposit,
+         count(DISTINCT date_trunc('month', fin_st_dt)) FILTER (WHERE sav_cr > 0 AND fin_st_dt IS NOT NULL)
+           AS deposit_consistency_months,
+         max(fin_st_dt) AS last_date,
+         avg(sav_cr) FILTER (WHERE sav_cr > 0 AND fin_st_dt >= {TODAY_SQL_LITERAL} - INTERVAL 90 DAY) AS new_mean,
+         avg(sav_cr) FILTER (WHERE sav_cr > 0 AND fin_st_dt < {TODAY_SQL_LITERAL} - INTERVAL 90 DAY) AS old_mean,
+         COALESCE(sum(sav_cr), 0.0) AS cr, COALESCE(sum(sav_dr), 0.0) AS dr,
+         count(DISTINCT date_trunc('month', fin_st_dt)) AS active_months
+  FROM ledger GROUP BY member_id
+)"""
+SAVINGS_SUMMARY_SQL = f"WITH {_SUMMARY_CTE} SELECT * FROM summary"
+SAVINGS_TO_LOAN_RATIO_SQL = f"""WITH {_SUMMARY_CTE}
+SELECT a.id AS loan_id,
+       CASE WHEN a.sanctioned_amount <> 0 THEN {round_even_sql('s.savings_balance / a.sanctioned_amount', 4)} END
+         AS savings_to_loan_ratio
+FROM loan_accounts a LEFT JOIN summary s ON s.member_id = a.member_id"""
+AVG_MONTHLY_DEPOSIT_SQL = f"WITH {_LEDGER_CTE} SELECT member_id, avg_monthly_deposit FROM per_member"
+DEPOSIT_CONSISTENCY_MONTHS_SQL = f"WITH {_LEDGER_CTE} SELECT member_id, deposit_consistency_months FROM per_member"
+DAYS_SINCE_LAST_SAVINGS_TXN_SQL = f"""WITH {_LEDGER_CTE}
+SELECT member_id, CAST({TODAY_SQL_LITERAL} - last_date AS BIGINT) AS days_since_last_savings_txn FROM per_member"""
+DEPOSIT_GROWTH_TREND_SQL = f"""WITH {_LEDGER_CTE}
+SELECT member_id, {round_even_sql('new_mean - old_mean', 2)} AS deposit_growth_trend FROM per_member"""
+DEPOSIT_TO_WITHDRAWAL_RATIO_SQL = f"""WITH {_LEDGER_CTE}
+SELECT member_id, CASE WHEN dr <> 0 THEN {round_even_sql('cr / dr', 4)} END AS deposit_to_withdrawal_ratio
+FROM per_member"""
+INACTIVE_SAVINGS_MONTHS_SQL = f"""WITH {_LEDGER_CTE}
+SELECT p.member_id,
+       CASE WHEN p.active_months > 0 AND s.savings_tenure_months IS NOT NULL
+            THEN greatest(s.savings_tenure_months - p.active_months, 0) END
+         AS inactive_savings_months
+FROM per_member p LEFT JOIN summary s ON s.member_id = p.member_id"""

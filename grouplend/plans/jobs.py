@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouplend.functions.payments import is_unreadable_payment
+from grouplend.functions.payments import PAID_TIME_EXPR, is_unreadable_payment
 from grouplend.operators import labels as label_ops
+from grouplend.operators.labels import FPD_LABEL_SQL
 from grouplend.plans.feature_matrix import feature_matrix
 from grouplend.plans.training import materialise
 from grouplend.plans.workspace import as_of_tag, job_path
@@ -117,3 +118,23 @@ def fpd_label_upsert(t: Tables, as_of, table_path: str | None = None, output_dir
     log = spark.createDataFrame([(version, as_of_tag(as_of))], "version bigint, as_of string")
     log.coalesce(1).write.mode("append").parquet(f"{table_path}/_commits")
     return spark.read.parquet(f"{table_path}/v={version}")
+
+
+# ---- reference SQL (DuckDB)
+
+FPD_LABEL_JOB_SQL = FPD_LABEL_SQL
+QUARANTINE_UNREADABLE_PAYMENTS_SQL = f"""SELECT id, loan_id, installment_number, paid_at FROM loan_installments
+WHERE paid_at IS NOT NULL AND length(trim(paid_at)) > 0 AND ({PAID_TIME_EXPR}) IS NULL"""
+LOAD_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {name}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS repeated_rows"
+    for name in SCHEMAS
+)
+FPD_LABEL_UPSERT_SQL = FPD_LABEL_SQL
+STREAMING_FPD_LABELS_SQL = FPD_LABEL_SQL
+STREAMING_MEMBER_SAVINGS_TOTALS_SQL = """SELECT a.member_id, count(*) AS txn_count,
+       COALESCE(sum(t.sav_cr), 0.0) AS total_credit, COALESCE(sum(t.sav_dr), 0.0) AS total_debit,
+       max(t.fin_st_dt) AS last_txn_date
+FROM (SELECT DISTINCT * FROM savings_transactions) t JOIN savings_accounts a ON a.id = t.savings_account_id
+GROUP BY a.member_id"""

@@ -13,7 +13,7 @@ MODULES = [
     "grouplend.operators.labels", "grouplend.operators.member", "grouplend.operators.product",
     "grouplend.operators.savings", "grouplend.operators.group", "grouplend.operators.kyc",
     "grouplend.operators.guarantor", "grouplend.operators.branch", "grouplend.operators.history",
-    "grouplend.operators.rings",
+    "grouplend.operators.rings", "grouplend.plans.jobs",
 ]
 
 
@@ -22,6 +22,7 @@ def collect() -> dict[str, str]:
     for name in MODULES:
         module = importlib.import_module(name)
         for attr, value in vars(module).items():
-            if attr.endswith("_SQL") and isinstance(value, str) and not attr.startswith("_"):
+            if (attr.endswith("_SQL") and isinstance(value, str) and not attr.startswith("_")
+                    and not attr.endswith("LITERAL_SQL")):
                 out[attr[: -len("_SQL")].lower()] = value
     return out

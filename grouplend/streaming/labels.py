@@ -11,16 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grouplend.operators import labels as label_ops
-from grouplend.sources.schemas import SCHEMAS
-from grouplend.sources.tables import conform
+from grouplend.streaming.sources import table_stream
 
 
 def installment_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["loan_installments"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(f"{source_dir.rstrip('/')}/loan_installments.parquet")
-    return conform(raw, SCHEMAS["loan_installments"], "loan_installments")
+    return table_stream(spark, source_dir, "loan_installments", max_files_per_trigger)
 
 
 def start_label_stream(spark: SparkSession, source_dir: str, output_path: str, checkpoint_path: str, as_of,

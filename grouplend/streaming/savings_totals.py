@@ -17,18 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouplend.sources.schemas import SCHEMAS
-from grouplend.sources.tables import conform
+from grouplend.streaming.sources import table_stream
 
 TOTALS_SCHEMA = "member_id bigint, txn_count bigint, total_credit double, total_debit double, last_txn_date date"
 
 
 def ledger_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS["savings_transactions"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(f"{source_dir.rstrip('/')}/savings_transactions.parquet")
-    return conform(raw, SCHEMAS["savings_transactions"], "savings_transactions")
+    return table_stream(spark, source_dir, "savings_transactions", max_files_per_trigger)
 
 
 def member_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
