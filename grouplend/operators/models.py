@@ -30,6 +30,7 @@ MODEL_NAMES = ["logistic", "decision_tree", "random_forest", "boosted_trees", "n
 SEED = 42
 HIDDEN_LAYERS = [64, 32, 16]
 VALIDATION_SHARE = 0.2
+ROWS_PER_PARTITION = 200_000
 
 
 @dataclass
@@ -101,12 +102,21 @@ def prepare_split(split_matrix: DataFrame) -> PreparedSplit:
     test_raw = split_matrix.filter(F.col("split") == "test").drop("split")
     plan = prep.fit_plan(train_raw)
     prep_model = prep.build_prep_model(train_raw, plan)
-    train = _label(prep_model.transform(train_raw)).select("installment_id", "label", "features").persist()
-    test = _label(prep_model.transform(test_raw)).select("installment_id", "label", "features").persist()
+    train = _label(prep_model.transform(train_raw)).select("installment_id", "label", "features")
+    test = _label(prep_model.transform(test_raw)).select("installment_id", "label", "features")
     n_train = train.count()
+    train = _sized(train, n_train).persist()
+    test = _sized(test, max(1, n_train // 4)).persist()
     return PreparedSplit(train, test, plan, prep_model, n_train)
 
 
+def _sized(df: DataFrame, rows: int) -> DataFrame:
+    """Fewer, fuller partitions for the iterative fits: each MLlib iteration is a
+    job over every partition, so tiny partitions only add scheduling cost."""
+    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
+    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+
+
 def fit_model(name: str, data: PreparedSplit, settings: ModelSettings | None = None, train: DataFrame | None = None):
     """Fit one model; the network gets the training-row standardisation first.
 
@@ -131,8 +141,9 @@ def score(stages: list, rows: DataFrame, name: str) -> DataFrame:
     prediction = (
         F.when(p1 >= 0.5, F.lit(1)).otherwise(F.lit(0)) if name == "neural_net" else F.col("prediction").cast("int")
     )
+    label = F.col("label") if "label" in out.columns else F.col("fpd")
     return out.select(
-        F.lit(name).alias("model"), "installment_id", F.col("label").cast("int").alias("label"),
+        F.lit(name).alias("model"), "installment_id", label.cast("int").alias("label"),
         p1.alias("probability"), prediction.alias("prediction"),
     )
 

@@ -120,20 +120,33 @@ def approx_feature_quantiles(df: DataFrame, probabilities=(0.25, 0.5, 0.75), acc
 
 
 def approx_distinct_profile(tables: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct count (HyperLogLog++) and exact non-null count per source column."""
+    """Approximate distinct count (HyperLogLog++) and exact non-null count per source column.
+
+    Every table is reshaped to (table, column, 64-bit value hash) rows for its
+    non-null values and all of them are grouped by (table, column): each task
+    keeps one small sketch per column, so memory does not grow with the data
+    and a wide table does not build one huge aggregation buffer.
+    """
+    spark = next(iter(tables.values())).sparkSession
     parts = []
     for name, df in tables.items():
-        cols = df.columns
-        row = df.agg(
-            *[F.approx_count_distinct(F.col(c), rsd).alias(f"distinct_values__{c}") for c in cols],
-            *[F.count(F.col(c)).alias(f"non_null__{c}") for c in cols],
-        )
-        parts.append(
-            _long_form(row, cols, {"distinct_values": "bigint", "non_null": "bigint"}, "column_name").select(
-                F.lit(name).alias("table_name"), "column_name", "distinct_values", "non_null"
-            )
-        )
-    out = parts[0]
+        pairs = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.xxhash64(F.col(c)).alias("h"), F.col(c).isNotNull().alias("nn"))
+            for c in df.columns
+        ])
+        parts.append(df.select(F.lit(name).alias("table_name"), F.explode(pairs).alias("_p"))
+                     .select("table_name", "_p.column_name", "_p.h", "_p.nn"))
+    values = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        values = values.unionByName(part)
+    stats = values.filter(F.col("nn")).groupBy("table_name", "column_name").agg(
+        F.approx_count_distinct("h", rsd).alias("distinct_values"), F.count(F.lit(1)).alias("non_null")
+    )
+    catalogue = spark.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string"
+    )
+    return catalogue.join(stats, ["table_name", "column_name"], "left").select(
+        "table_name", "column_name",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("long").alias("distinct_values"),
+        F.coalesce(F.col("non_null"), F.lit(0)).cast("long").alias("non_null"),
+    )

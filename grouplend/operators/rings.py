@@ -5,7 +5,7 @@ loan.  Members that can all reach each other form a ring.  Components are
 found with distributed colouring, all in DataFrame joins and aggregates:
 
 1. *trim*: a member with no incoming or no outgoing edge is on no cycle;
-   such members are removed repeatedly;
+   such members are removed for a few rounds;
 2. *colour*: every member takes the smallest id that can reach it
    (min-label propagation along edges until nothing changes);
 3. *close*: a member whose colour is its own id is a root; the members of
@@ -40,15 +40,25 @@ def guarantee_edges(guarantors: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
+TRIM_ROUNDS = 2
+
+
 def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def trim(edges: DataFrame) -> DataFrame:
-    """Remove edges touching members with no in-edge or no out-edge, until stable."""
+def _step(df: DataFrame, round_no: int) -> DataFrame:
+    """Keep an iteration's state as a reliable checkpoint: short lineage, and a lost
+    executor costs one round, not the whole loop."""
+    return _checkpoint(df)
+
+
+def trim(edges: DataFrame, rounds: int = TRIM_ROUNDS) -> DataFrame:
+    """Remove edges touching members with no in-edge or no out-edge (a few rounds;
+    trimming only shrinks the work, the colouring is exact without it)."""
     edges = _checkpoint(edges)
     n = edges.count()
-    for _ in range(MAX_ROUNDS):
+    for i in range(rounds):
         has_in = edges.select(F.col("dst").alias("v")).distinct()
         has_out = edges.select(F.col("src").alias("v")).distinct()
         both = has_in.join(has_out, "v")
@@ -57,7 +67,7 @@ def trim(edges: DataFrame) -> DataFrame:
             .join(both.withColumnRenamed("v", "dst"), "dst", "left_semi")
             .select("src", "dst")
         )
-        kept = _checkpoint(kept)
+        kept = _step(kept, i)
         m = kept.count()
         edges = kept
         if m == n:
@@ -68,7 +78,7 @@ def trim(edges: DataFrame) -> DataFrame:
 
 def _propagate_min(edges: DataFrame, colours: DataFrame) -> DataFrame:
     """Min-label propagation: colour(v) = smallest id that reaches v."""
-    for _ in range(MAX_ROUNDS):
+    for i in range(MAX_ROUNDS):
         incoming = (
             edges.join(colours.withColumnRenamed("v", "src"), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -78,7 +88,7 @@ def _propagate_min(edges: DataFrame, colours: DataFrame) -> DataFrame:
             "v", F.least(F.col("colour"), F.coalesce(F.col("_in"), F.col("colour"))).alias("colour"),
             (F.col("_in") < F.col("colour")).alias("_changed"),
         )
-        updated = _checkpoint(updated)
+        updated = _step(updated, i)
         changed = updated.filter(F.col("_changed")).count()
         colours = updated.drop("_changed")
         if changed == 0:
@@ -97,12 +107,12 @@ def _close_components(edges: DataFrame, colours: DataFrame) -> DataFrame:
     same = _checkpoint(same)
     found = _checkpoint(colours.filter(F.col("v") == F.col("colour")))
     n = found.count()
-    for _ in range(MAX_ROUNDS):
+    for i in range(MAX_ROUNDS):
         step = (
             same.join(found.withColumnRenamed("v", "dst"), ["dst", "colour"])
             .select(F.col("src").alias("v"), "colour")
         )
-        grown = _checkpoint(found.unionByName(step).distinct())
+        grown = _step(found.unionByName(step).distinct(), i)
         m = grown.count()
         found = grown
         if m == n:

@@ -10,6 +10,7 @@ adaptive execution broadcasts them when their measured size allows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,14 +83,25 @@ SENSITIVE_FEATURES = ["gender", "caste_category", "marital_status"]
 
 
 class SharedInputs:
-    """Aggregates several feature families need, built once per matrix."""
+    """Aggregates several feature families need, built once per matrix.
+
+    They are one row per loan or member, far smaller than the tables they
+    summarise, and are read by several consumers that prune different
+    columns (which stops Spark from reusing the shuffle), so they are
+    persisted (memory, spilling to disk); a lost block is recomputed from
+    its lineage.
+    """
 
     def __init__(self, t: Tables, as_of):
         self.t = t
-        self.installments = group_ops.installment_summary(t["loan_installments"])
-        self.savings = savings_ops.savings_summary(t["savings_accounts"], as_of)
-        self.kyc = kyc_ops.kyc_member_summary(t["kyc_submissions"])
-        self.ageing = history_ops.member_ageing(t["loan_ageing_snapshot"])
+        self.installments = _keep(group_ops.installment_summary(t["loan_installments"]))
+        self.savings = _keep(savings_ops.savings_summary(t["savings_accounts"], as_of))
+        self.kyc = _keep(kyc_ops.kyc_member_summary(t["kyc_submissions"]))
+        self.ageing = _keep(history_ops.member_ageing(t["loan_ageing_snapshot"]))
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def loan_grain_features(t: Tables, as_of, shared: SharedInputs | None = None) -> DataFrame:
@@ -213,8 +225,8 @@ def feature_matrix(t: Tables, as_of, grace_days: int = label_ops.DEFAULT_GRACE_D
         labels = label_ops.fpd_label(t["loan_installments"], as_of, grace_days)
     spine = labels.select("installment_id", "loan_id", "fpd")
     shared = SharedInputs(t, as_of)
-    loans = loan_grain_features(t, as_of, shared)
-    members = member_grain_features(t, as_of, loans, shared)
+    loans = _keep(loan_grain_features(t, as_of, shared))
+    members = _keep(member_grain_features(t, as_of, loans, shared))
     groups = group_grain_features(members)
     branches = branch_grain_features(t, loans)
     joined = (

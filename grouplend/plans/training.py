@@ -104,7 +104,7 @@ def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as
     name = best["model"]
     pipeline = PipelineModel.load(f"{root}/models/{name}")
     rows = feature_matrix(t, as_of)
-    scored = mdl.score(pipeline.stages, rows.withColumn("label", F.col("fpd").cast("double")), name)
+    scored = mdl.score(pipeline.stages, rows, name)
     out = scored.select(
         "installment_id", "model", "probability",
         F.when(F.col("probability") >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
