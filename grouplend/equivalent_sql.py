@@ -1,4 +1,4 @@
-"""Gathers the reference SQL constants the operator modules define.
+"""Gathers the equivalent SQL constants the operator modules define.
 
 Each operator module may define ``<QUERY>_SQL`` constants: DuckDB SQL over
 the source tables (registered as views under their own names) that states

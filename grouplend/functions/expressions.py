@@ -113,7 +113,7 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
 
 
-# DuckDB forms of the rules above, for reference SQL.
+# DuckDB forms of the rules above, for equivalent SQL.
 def days_sql(later: str, earlier: str) -> str:
     """Whole days rounded down between two TIMESTAMPTZ expressions."""
     return f"CAST(floor((epoch_us({later}) - epoch_us({earlier})) / 86400000000.0) AS BIGINT)"

@@ -46,7 +46,7 @@ def is_unreadable_payment(text: Column) -> Column:
     return t.isNotNull() & (F.length(t) > 0) & parse_payment_time(text).isNull()
 
 
-# DuckDB form of ``parse_payment_time`` over a ``paid_at`` column, for reference SQL.
+# DuckDB form of ``parse_payment_time`` over a ``paid_at`` column, for equivalent SQL.
 PAID_TIME_EXPR = r"""CASE WHEN regexp_full_match(trim(paid_at),
     '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?')
   THEN TRY_CAST(CASE WHEN length(trim(paid_at)) = 10 THEN trim(paid_at) || ' 00:00:00+00:00'

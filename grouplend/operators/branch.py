@@ -60,7 +60,7 @@ def branch_type(loans: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB)
+# ---- equivalent SQL (DuckDB)
 
 BRANCH_NPA_RATE_SQL = """SELECT branch_id,
        avg(CASE WHEN npa_classification IS DISTINCT FROM 'standard' THEN 1.0 ELSE 0.0 END) AS branch_npa_rate

@@ -157,7 +157,7 @@ def group_stability_ratio(members: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB)
+# ---- equivalent SQL (DuckDB)
 
 _SELECTED_MEETINGS = """(SELECT id FROM (
     SELECT id, row_number() OVER (PARTITION BY group_id ORDER BY meeting_date DESC NULLS FIRST, id DESC) AS rn

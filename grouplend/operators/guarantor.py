@@ -75,7 +75,7 @@ has_circular_guarantee = _projection("has_circular_guarantee")
 avg_active_guarantees_per_guar = _projection("avg_active_guarantees_per_guar")
 
 
-# ---- reference SQL (DuckDB)
+# ---- equivalent SQL (DuckDB)
 
 _ORDER = "(snapshot_date IS NULL, snapshot_date, id)"
 LATEST_EXPOSURE_CTE = "latest AS (\n  SELECT guarantor_member_id,\n" + ",\n".join(

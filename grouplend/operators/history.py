@@ -159,7 +159,7 @@ avg_prior_loan_duration = _projection("avg_prior_loan_duration")
 completed_loans_count = _projection("completed_loans_count")
 
 
-# ---- reference SQL (DuckDB): prior loans as an explicit self-join
+# ---- equivalent SQL (DuckDB): prior loans as an explicit self-join
 
 MEMBER_AGEING_SQL = """SELECT member_id,
        max(CASE WHEN npa_classification IS DISTINCT FROM 'standard' THEN 1 ELSE 0 END) AS ever_npa,

@@ -69,7 +69,7 @@ def kyc_completed_before_loan(loans: DataFrame, kyc: DataFrame) -> DataFrame:
     return kyc_loan_features(loans, kyc).select("loan_id", "kyc_completed_before_loan")
 
 
-# ---- reference SQL (DuckDB)
+# ---- equivalent SQL (DuckDB)
 
 KYC_SUMMARY_CTE = f"""kyc AS (
   SELECT member_id,

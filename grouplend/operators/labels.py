@@ -156,7 +156,7 @@ def fpd_distribution(labels: DataFrame) -> DataFrame:
     return value_distribution(labels.select("fpd"), "fpd", "rows")
 
 
-# ---- reference SQL (DuckDB, as-of 2025-09-01 00:00 UTC, grace 5 days)
+# ---- equivalent SQL (DuckDB, as-of 2025-09-01 00:00 UTC, grace 5 days)
 
 _FIRST_CTE = f"""first_inst AS (
   SELECT id AS installment_id, loan_id, due_date, {PAID_TIME_EXPR} AS paid_time,

@@ -131,7 +131,7 @@ def prior_loan_count(loans: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, as-of 2025-09-01 00:00 UTC)
+# ---- equivalent SQL (DuckDB, as-of 2025-09-01 00:00 UTC)
 
 _TODAY = utc_midnight_sql(TODAY_SQL_LITERAL)
 _RHYTHM_CTE = f"""rhythm AS (

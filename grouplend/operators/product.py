@@ -81,7 +81,7 @@ def collateral_coverage_bands(spine: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB)
+# ---- equivalent SQL (DuckDB)
 
 _TERMS = """loan_accounts a LEFT JOIN loan_products p ON p.id = a.loan_product_id"""
 PRODUCT_TERMS_SQL = f"""SELECT a.id AS loan_id, p.roi_tier_1_rate, p.thrift_eligibility_multiplier, p.min_loan_amount,

@@ -158,7 +158,7 @@ def circular_guarantee_rings(guarantors: DataFrame, loans: DataFrame) -> DataFra
     )
 
 
-# ---- reference SQL (DuckDB): mutual reachability by a recursive closure
+# ---- equivalent SQL (DuckDB): mutual reachability by a recursive closure
 
 CIRCULAR_GUARANTEE_RINGS_SQL = """WITH RECURSIVE edges AS (
   SELECT DISTINCT g.guarantor_member_id AS src, a.member_id AS dst

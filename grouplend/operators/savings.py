@@ -172,7 +172,7 @@ def recent_penalty_flag(penalties: DataFrame, as_of="2025-09-01", recent_days: i
     return penalty_features(penalties, as_of, recent_days).select("member_id", "recent_penalty_flag")
 
 
-# ---- reference SQL (DuckDB, as-of 2025-09-01)
+# ---- equivalent SQL (DuckDB, as-of 2025-09-01)
 
 _SUMMARY_CTE = f"""summary AS (
   SELECT member_id, COALESCE(sum(balance), 0.0) AS savings_balance,

@@ -120,7 +120,7 @@ def fpd_label_upsert(t: Tables, as_of, table_path: str | None = None, output_dir
     return spark.read.parquet(f"{table_path}/v={version}")
 
 
-# ---- reference SQL (DuckDB)
+# ---- equivalent SQL (DuckDB)
 
 FPD_LABEL_JOB_SQL = FPD_LABEL_SQL
 QUARANTINE_UNREADABLE_PAYMENTS_SQL = f"""SELECT id, loan_id, installment_number, paid_at FROM loan_installments

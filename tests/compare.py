@@ -1,4 +1,4 @@
-"""Helpers that compare a Spark result with a DuckDB reference result."""
+"""Helpers that compare a Spark result with the same result computed by DuckDB."""
 
 from __future__ import annotations
 

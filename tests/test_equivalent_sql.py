@@ -1,12 +1,12 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the sf0.01 tables."""
+"""Each query with equivalent SQL returns the same rows as DuckDB over the sf0.01 tables."""
 
 import pytest
 
 import compare
-from grouplend import reference_sql
+from grouplend import equivalent_sql
 from grouplend.plans import from_path
 
-CASES = sorted(reference_sql.collect())
+CASES = sorted(equivalent_sql.collect())
 
 
 @pytest.fixture(scope="module")
@@ -15,12 +15,12 @@ def duck(sf01):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf01, duck, name):
+def test_matches_equivalent_sql(spark, sf01, duck, name):
     query = getattr(from_path, name)
-    only_spark, only_duck, _ = compare.diff(query(spark, sf01), duck, reference_sql.collect()[name])
+    only_spark, only_duck, _ = compare.diff(query(spark, sf01), duck, equivalent_sql.collect()[name])
     assert not only_spark and not only_duck, (only_spark, only_duck)
 
 
-def test_every_reference_sql_has_a_query():
+def test_every_equivalent_sql_has_a_query():
     missing = [n for n in CASES if not hasattr(from_path, n)]
     assert not missing
