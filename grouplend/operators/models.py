@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -98,6 +99,7 @@ class PreparedSplit:
 
 def prepare_split(split_matrix: DataFrame) -> PreparedSplit:
     """Fit the preparation on the 'train' rows of a split matrix and apply it to both sides."""
+    split_matrix = split_matrix.persist(StorageLevel.MEMORY_AND_DISK)
     train_raw = split_matrix.filter(F.col("split") == "train").drop("split")
     test_raw = split_matrix.filter(F.col("split") == "test").drop("split")
     plan = prep.fit_plan(train_raw)
@@ -111,10 +113,13 @@ def prepare_split(split_matrix: DataFrame) -> PreparedSplit:
 
 
 def _sized(df: DataFrame, rows: int) -> DataFrame:
-    """Fewer, fuller partitions for the iterative fits: each MLlib iteration is a
-    job over every partition, so tiny partitions only add scheduling cost."""
-    wanted = max(1, -(-rows // ROWS_PER_PARTITION))
-    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+    """One partition per core for small inputs, more once partitions would exceed
+    ``ROWS_PER_PARTITION`` rows: each MLlib iteration is a job over every
+    partition, so many tiny partitions only add scheduling cost while too few
+    leave cores idle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    wanted = max(cores, -(-rows // ROWS_PER_PARTITION))
+    return df.repartition(wanted) if df.rdd.getNumPartitions() != wanted else df
 
 
 def fit_model(name: str, data: PreparedSplit, settings: ModelSettings | None = None, train: DataFrame | None = None):
