@@ -5,8 +5,8 @@ a 60-bit hash of the two, and a class keeps its rows with the smallest
 hashes.  Ranking by hash within a class would put each class in one task,
 so the rank is computed in two steps instead:
 
-1. rows are bucketed by the top 10 bits of their hash (1024 buckets per
-   class, so one class is spread over many tasks);
+1. rows are bucketed by the top bits of their hash, enough buckets that
+   each holds about 100,000 rows, so one class is spread over many tasks;
 2. per-bucket counts -- a tiny table -- give each bucket's offset through a
    prefix sum, and a row's global rank is its bucket offset plus its rank
    inside the bucket (a window partitioned by class and bucket).
@@ -22,6 +22,14 @@ from pyspark.sql import functions as F
 
 HASH_BITS = 60
 BUCKET_BITS = 10
+ROWS_PER_BUCKET = 100_000
+
+
+def bucket_bits_for(largest_class: int) -> int:
+    """Enough hash buckets that a bucket holds about ``ROWS_PER_BUCKET`` rows (16 to 2^20)."""
+    import math
+
+    return min(20, max(4, math.ceil(math.log2(max(1, largest_class) / ROWS_PER_BUCKET))))
 
 
 def seeded_hash(key: F.Column, seed: int) -> F.Column:
@@ -62,13 +70,13 @@ def sample_by_class(df: DataFrame, label: str = "fpd", key: str = "installment_i
     ``sizes`` maps class to rows to keep; by default every class keeps as many
     rows as the smallest class has (a balanced sample).
     """
+    counts = class_counts(df, label)
     if sizes is None:
-        counts = class_counts(df, label)
         smallest = min(counts.values()) if counts else 0
         sizes = {c: smallest for c in counts}
     quota = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(int(n)))])
-    ranked = hash_rank(df, key, label, seed)
-    return ranked.filter(F.col("_rank") <= F.coalesce(F.element_at(quota, F.col(label)), F.lit(0))).drop("_h", "_rank")
+    ranked = hash_rank(df, key, label, seed, bucket_bits_for(max(counts.values(), default=0)))
+    return ranked.filter(F.col("_rank") <= F.coalesce(F.element_at(quota, F.col(label)), F.lit(0))).select(*df.columns)
 
 
 def split_sizes(counts: dict, test_size: float) -> dict:
@@ -90,12 +98,12 @@ def split_sizes(counts: dict, test_size: float) -> dict:
 def stratified_split(df: DataFrame, label: str = "fpd", key: str = "installment_id", test_size: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """``df`` with a ``split`` column, 'test' for an exact stratified share, else 'train'."""
-    sizes = split_sizes(class_counts(df, label), test_size)
+    counts = class_counts(df, label)
+    sizes = split_sizes(counts, test_size)
     quota = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(int(n)))])
-    ranked = hash_rank(df, key, label, seed)
-    return ranked.withColumn(
-        "split",
-        F.when(F.col("_rank") <= F.coalesce(F.element_at(quota, F.col(label)), F.lit(0)), F.lit("test")).otherwise(
-            F.lit("train")
-        ),
-    ).drop("_h", "_rank")
+    ranked = hash_rank(df, key, label, seed, bucket_bits_for(max(counts.values(), default=0)))
+    return ranked.select(
+        *df.columns,
+        F.when(F.col("_rank") <= F.coalesce(F.element_at(quota, F.col(label)), F.lit(0)), F.lit("test"))
+        .otherwise(F.lit("train")).alias("split"),
+    )
