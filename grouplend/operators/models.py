@@ -32,6 +32,8 @@ SEED = 42
 HIDDEN_LAYERS = [64, 32, 16]
 VALIDATION_SHARE = 0.2
 ROWS_PER_PARTITION = 200_000
+GRADIENT_ROWS_PER_PARTITION = 50_000
+GRADIENT_MODELS = ("logistic", "neural_net")
 
 
 @dataclass
@@ -112,6 +114,13 @@ def prepare_split(split_matrix: DataFrame) -> PreparedSplit:
     return PreparedSplit(train, test, plan, prep_model, n_train)
 
 
+def _by_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Partitions of about ``GRADIENT_ROWS_PER_PARTITION`` rows for the gradient-based
+    fits, whose many cheap iterations are dominated by per-task cost on small data."""
+    wanted = max(1, -(-rows // GRADIENT_ROWS_PER_PARTITION))
+    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+
+
 def _sized(df: DataFrame, rows: int) -> DataFrame:
     """One partition per core for small inputs, more once partitions would exceed
     ``ROWS_PER_PARTITION`` rows: each MLlib iteration is a job over every
@@ -128,6 +137,8 @@ def fit_model(name: str, data: PreparedSplit, settings: ModelSettings | None = N
     Returns the classifier stages (standardiser + model for the network)."""
     settings = settings or ModelSettings()
     rows = train if train is not None else data.train
+    if name in GRADIENT_MODELS:
+        rows = _by_rows(rows, data.n_train)
     n_inputs = len(data.inputs)
     if name == "neural_net":
         scaler = prep.fit_standardizer(rows)

@@ -430,10 +430,8 @@ train_neural_net = _train("neural_net")
 
 
 def score_models(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
-    data = training.prepared_split(_t(spark, source_dir), as_of)
-    _, scores = training.score_all(data, settings)
-    path = job_path(spark, "scores_by_model", as_of_tag(as_of), _source_tag(source_dir))
-    return training.materialise(spark, scores, path)
+    """The long score table written by the training run (made first when none is stored)."""
+    return training.stored_scores(_t(spark, source_dir), as_of, settings, output_dir=_job_root(spark, source_dir))
 
 
 def validation_metrics(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
@@ -441,7 +439,7 @@ def validation_metrics(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.Mod
 
 
 def feature_importance(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
-    return training.feature_importance(_t(spark, source_dir), as_of, settings)
+    return training.feature_importance(_t(spark, source_dir), as_of, settings, output_dir=_job_root(spark, source_dir))
 
 
 def fpd_model_training_run(spark, source_dir, as_of=DEFAULT_AS_OF,
@@ -501,9 +499,6 @@ def streaming_member_savings_totals(spark, source_dir) -> DataFrame:
 
 # ---- evaluation over a score table written by score_models
 
-def _scores(spark, source_dir, as_of=DEFAULT_AS_OF):
-    return score_models(spark, source_dir, as_of)
-
-
 def model_leaderboard(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return ev.model_leaderboard(_scores(spark, source_dir, as_of))
+    """Models of the stored training run ranked by AUC."""
+    return ev.model_leaderboard(score_models(spark, source_dir, as_of))

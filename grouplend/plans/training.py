@@ -65,11 +65,12 @@ def fpd_model_training_run(t: Tables, as_of, settings: mdl.ModelSettings | None
                            output_dir: str | None = None, grace_days: int = label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
     """Label, build the matrix, prepare, split, train five models, score and rank them.
 
-    Writes the label spine, the feature matrix, each fitted pipeline, the long
-    score table and the leaderboard under ``<root>/grouplend/run/<as_of>``.
+    Writes the label spine, the feature matrix, each fitted pipeline, the
+    model input names, the long score table and the leaderboard under
+    ``<root>/grouplend/run/<as_of>``; returns the leaderboard.
     """
     spark = t.spark
-    root = job_path(spark, "run", as_of_tag(as_of), output_dir=output_dir)
+    root = run_root(spark, as_of, output_dir)
     labels = materialise(spark, label_ops.fpd_label(t["loan_installments"], as_of, grace_days), f"{root}/labels")
     matrix = materialise(spark, feature_matrix(t, as_of, grace_days, labels=labels), f"{root}/feature_matrix")
     data = mdl.prepare_split(split_matrix(matrix))
@@ -77,12 +78,41 @@ def fpd_model_training_run(t: Tables, as_of, settings: mdl.ModelSettings | None
     scores = materialise(spark, scores, f"{root}/scores")
     for name, stages in fitted.items():
         mdl.full_pipeline(data, stages).write().overwrite().save(f"{root}/models/{name}")
+    inputs = spark.createDataFrame(list(enumerate(data.inputs)), "slot int, feature string")
+    write_table(inputs.coalesce(1), f"{root}/model_inputs")
     board = materialise(spark, ev.model_summary(scores), f"{root}/leaderboard")
     data.train.unpersist()
     data.test.unpersist()
     return board.select("model", "auc", "somers_d", "accuracy", "rank", "is_best")
 
 
+def run_root(spark: SparkSession, as_of, output_dir: str | None = None) -> str:
+    return job_path(spark, "run", as_of_tag(as_of), output_dir=output_dir)
+
+
+def stored_run(t: Tables, as_of, settings: mdl.ModelSettings | None = None, output_dir: str | None = None) -> str:
+    """The folder of the training run at ``as_of``; the run is made first when none is stored."""
+    root = run_root(t.spark, as_of, output_dir)
+    try:
+        t.spark.read.parquet(f"{root}/leaderboard").first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        fpd_model_training_run(t, as_of, settings, output_dir)
+    return root
+
+
+def best_model(spark: SparkSession, root: str) -> str:
+    return spark.read.parquet(f"{root}/leaderboard").filter(F.col("is_best")).select("model").first()["model"]
+
+
+def stored_scores(t: Tables, as_of, settings: mdl.ModelSettings | None = None,
+                  output_dir: str | None = None) -> DataFrame:
+    """The long test-row score table of the stored training run."""
+    root = stored_run(t, as_of, settings, output_dir)
+    return t.spark.read.parquet(f"{root}/scores")
+
+
 def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as_of=None,
                     settings: mdl.ModelSettings | None = None) -> DataFrame:
     """Score the matrix rows with the saved best pipeline; write and return the scores.
@@ -91,20 +121,10 @@ def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as
     the same as-of); when no run is stored there yet, it is trained first.
     """
     spark = t.spark
-    trained_at = training_as_of or as_of
-    root = job_path(spark, "run", as_of_tag(trained_at), output_dir=output_dir)
-    try:
-        board = spark.read.parquet(f"{root}/leaderboard")
-        best = board.filter(F.col("is_best")).select("model").first()
-    except Exception as exc:  # no stored run yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
-        fpd_model_training_run(t, trained_at, settings, output_dir)
-        best = spark.read.parquet(f"{root}/leaderboard").filter(F.col("is_best")).select("model").first()
-    name = best["model"]
+    root = stored_run(t, training_as_of or as_of, settings, output_dir)
+    name = best_model(spark, root)
     pipeline = PipelineModel.load(f"{root}/models/{name}")
-    rows = feature_matrix(t, as_of)
-    scored = mdl.score(pipeline.stages, rows, name)
+    scored = mdl.score(pipeline.stages, feature_matrix(t, as_of), name)
     out = scored.select(
         "installment_id", "model", "probability",
         F.when(F.col("probability") >= 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"),
@@ -113,16 +133,19 @@ def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as
     return materialise(spark, out, target)
 
 
-def feature_importance(t: Tables, as_of, settings: mdl.ModelSettings | None = None, k: int = 20) -> DataFrame:
-    """Top-k impurity importances of the best model when it is a tree ensemble; else no rows."""
-    data = prepared_split(t, as_of)
-    fitted, scores = score_all(data, settings)
-    best = ev.model_leaderboard(scores).filter(F.col("is_best")).select("model").first()["model"]
+def feature_importance(t: Tables, as_of, settings: mdl.ModelSettings | None = None, k: int = 20,
+                       output_dir: str | None = None) -> DataFrame:
+    """Top-k impurity importances of the stored run's best model when it is a tree
+    ensemble; no rows otherwise."""
+    spark = t.spark
     schema = "feature string, importance double, rank int"
-    if best not in ("random_forest", "boosted_trees"):
-        return t.spark.createDataFrame([], schema)
-    rows = mdl.feature_importances(fitted[best][-1], data.inputs, k)
-    return t.spark.createDataFrame(rows, schema)
+    root = stored_run(t, as_of, settings, output_dir)
+    name = best_model(spark, root)
+    if name not in ("random_forest", "boosted_trees"):
+        return spark.createDataFrame([], schema)
+    model = PipelineModel.load(f"{root}/models/{name}").stages[-1]
+    names = [r["feature"] for r in spark.read.parquet(f"{root}/model_inputs").orderBy("slot").collect()]
+    return spark.createDataFrame(mdl.feature_importances(model, names, k), schema)
 
 
 def matrix_after_pruning(matrix: DataFrame, threshold: float = prep.LOG_THRESHOLD):
