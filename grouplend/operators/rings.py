@@ -89,9 +89,9 @@ def _propagate_min(edges: DataFrame, colours: DataFrame) -> DataFrame:
             (F.col("_in") < F.col("colour")).alias("_changed"),
         )
         updated = _step(updated, i)
-        changed = updated.filter(F.col("_changed")).count()
+        settled = updated.filter(F.col("_changed")).isEmpty()
         colours = updated.drop("_changed")
-        if changed == 0:
+        if settled:
             break
     return colours
 
