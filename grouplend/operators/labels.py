@@ -108,7 +108,7 @@ def default_rate_by_product_cycle(spine: DataFrame, products: DataFrame) -> Data
     """FPD rate per (product, loan cycle); null keys form their own groups."""
     # member_id is never null on a loan, so it marks rows that found their loan
     rates = _rate_by(spine.filter(F.col("member_id").isNotNull()), ["loan_product_id", "loan_cycle"])
-    names = F.broadcast(products.select(F.col("id").alias("loan_product_id"), "product_name"))
+    names = products.select(F.col("id").alias("loan_product_id"), "product_name")
     return rates.join(names, "loan_product_id", "left").select(
         "loan_product_id", "loan_cycle", "product_name", "labelled", "defaults", "default_rate"
     )

@@ -1,7 +1,8 @@
 """Loan and product features.
 
-``loan_products`` is a fixed, tiny dimension (one row per product), so it is
-broadcast into the loan scan: no shuffle of the loan table.
+``loan_products`` is a small dimension (one row per product); adaptive
+execution measures it and broadcasts it into the loan scan, so the loan table
+is not shuffled for it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ PRODUCT_TERMS = [
 
 
 def with_product_terms(loans: DataFrame, products: DataFrame) -> DataFrame:
-    terms = F.broadcast(products.select(F.col("id").alias("loan_product_id"), *PRODUCT_TERMS))
+    terms = products.select(F.col("id").alias("loan_product_id"), *PRODUCT_TERMS)
     return loans.join(terms, "loan_product_id", "left")
 
 

@@ -107,15 +107,15 @@ def _keep(df: DataFrame) -> DataFrame:
 def loan_grain_features(t: Tables, as_of, shared: SharedInputs | None = None) -> DataFrame:
     """Every loan-grain feature, one row per ``loan_accounts`` row.
 
-    One projection of the loan table picks up the broadcast product terms and
+    One projection of the loan table picks up the product terms and
     the member's KYC and savings aggregates; guarantor aggregates, the
     prior-loan window and the on-time rate join on the loan id.
     """
     shared = shared or SharedInputs(t, as_of)
     loans = t["loan_accounts"]
-    terms = F.broadcast(t["loan_products"].select(
+    terms = t["loan_products"].select(
         F.col("id").alias("loan_product_id"), "roi_tier_1_rate", "thrift_eligibility_multiplier", "max_loan_amount"
-    ))
+    )
     sanctioned, maximum = F.col("sanctioned_amount"), F.col("max_loan_amount")
     history = history_ops.fold_prior_loans(history_ops.loan_history_summary(
         loans, t["loan_installments"], t["loan_ageing_snapshot"], shared.installments
