@@ -40,7 +40,7 @@ def first_installments(installments: DataFrame, grace_days: int = DEFAULT_GRACE_
         "loan_id",
         "due_date",
         parse_payment_time(F.col("paid_at")).alias("paid_time"),
-        (date_at_utc_midnight(F.col("due_date")) + F.make_dt_interval(F.lit(grace_days))).alias("fpd_deadline"),
+        date_at_utc_midnight(F.date_add("due_date", grace_days)).alias("fpd_deadline"),
     )
 
 

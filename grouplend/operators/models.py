@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from grouplend.operators import preprocessing as prep
 from grouplend.operators.evaluation import log_loss
-from grouplend.operators.sampling import seeded_hash
+from grouplend.operators.sampling import stratified_split
 
 MODEL_NAMES = ["logistic", "decision_tree", "random_forest", "boosted_trees", "neural_net"]
 SEED = 42
@@ -43,7 +43,7 @@ class ModelSettings:
     logistic_max_iter: int = 1000
     tree_max_depth: int = 30          # MLlib's deepest tree: "grown deep"
     forest_trees: int = 100
-    forest_max_depth: int = 16
+    forest_max_depth: int = 30
     boosting_rounds: int = 200
     boosting_rate: float = 0.1
     boosting_depth: int = 5
@@ -178,10 +178,10 @@ def validation_metrics(data: PreparedSplit, settings: ModelSettings | None = Non
                        share: float = VALIDATION_SHARE) -> DataFrame:
     """Network log loss and accuracy on its training rows and on a held-out share of them.
 
-    The held-out rows are chosen by a seeded hash of the installment id."""
+    The held-out rows are an exact share of each class, chosen by a seeded hash of the installment id."""
     settings = settings or ModelSettings()
-    bucket = (seeded_hash(F.col("installment_id"), settings.seed + 1) % 1000) < int(share * 1000)
-    marked = data.train.withColumn("_holdout", bucket)
+    marked = stratified_split(data.train, "label", "installment_id", share, settings.seed + 1)
+    marked = marked.withColumn("_holdout", F.col("split") == "test").drop("split")
     fit_rows = marked.filter(~F.col("_holdout")).drop("_holdout")
     stages = fit_model("neural_net", data, settings, train=fit_rows)
     scored = score(stages, marked, "neural_net").join(

@@ -73,8 +73,8 @@ def exact_medians(df: DataFrame, names: list[str], accuracy: int = 10000) -> dic
 
     An approximate quantile pair brackets the median (rank error at most
     n / accuracy each side); one aggregate counts values below and inside
-    the bracket, and only the bracketed values -- about 4 / accuracy of the
-    column -- are ranked exactly.  The middle value, or the mean of the two
+    the bracket, and only the distinct bracketed values are ranked, with their
+    counts, so a value that fills most of a column is one row.  The middle value, or the mean of the two
     middle values, is returned.
     """
     if not names:
@@ -126,18 +126,22 @@ def exact_medians(df: DataFrame, names: list[str], accuracy: int = 10000) -> dic
             ])
             ranked = (
                 df.select(F.explode(F.filter(pairs, lambda x: x.isNotNull())).alias("_p"))
-                .select("_p.feature", "_p.value")
-                .withColumn("_r", F.row_number().over(Window.partitionBy("feature").orderBy("value")))
+                .groupBy("_p.feature", "_p.value").agg(F.count(F.lit(1)).alias("_n"))
+                .withColumn("_r", F.sum("_n").over(Window.partitionBy("feature").orderBy("value")))
             )
             wanted = F.create_map(*[x for c, (_, _, r1, r2) in targets.items()
                                     for x in (F.lit(c), F.array(F.lit(r1), F.lit(r2)))])
-            picked = ranked.filter(F.array_contains(F.element_at(wanted, F.col("feature")), F.col("_r")))
+            hit = F.filter(F.element_at(wanted, F.col("feature")), lambda r: (r <= F.col("_r")) & (r > F.col("_r") - F.col("_n")))
+            picked = ranked.select("feature", "value", F.explode(hit))
             for row in picked.groupBy("feature").agg(F.avg("value").alias("m")).collect():
                 result[row["feature"]] = row["m"]
         pending = retry
     return result
 
 
+LEVEL_PREFIX = "="
+
+
 @dataclass
 class PrepPlan:
     """The fitted choices, kept as plain data for reports and tests."""
@@ -175,8 +179,8 @@ class PrepPlan:
             exprs.append(self._filled(raw, f"{c}_log", zero) + f" AS {_ident(c + '_log')}")
         for c in self.booleans:
             exprs.append(f"CASE WHEN {_ident(c)} THEN 1D ELSE 0D END AS {_ident(c)}")
-        for c in self.text_levels:
-            exprs.append(_ident(c))
+        for c in self.text_levels:  # the prefix keeps an empty text from being an empty label
+            exprs.append(f"CONCAT('{LEVEL_PREFIX}', {_ident(c)}) AS {_ident(c)}")
         return "SELECT " + ", ".join(exprs) + " FROM __THIS__"
 
     def _filled(self, expr: str, out_name: str, zero: set) -> str:
@@ -247,7 +251,7 @@ def build_prep_model(train: DataFrame, plan: PrepPlan, passthrough: list[str] |
         # One indexer per column: the multi-column form pads shorter label lists with nulls.
         for c in texts:
             stages.append(StringIndexerModel.from_labels(
-                plan.text_levels[c], inputCol=c, outputCol=f"{c}__index", handleInvalid="keep"
+                [LEVEL_PREFIX + level for level in plan.text_levels[c]], inputCol=c, outputCol=f"{c}__index", handleInvalid="keep"
             ))
         staged = PipelineModel(list(stages)).transform(train.limit(0))
         encoder = OneHotEncoder(inputCols=[f"{c}__index" for c in texts], outputCols=[f"{c}__onehot" for c in texts],

@@ -20,13 +20,13 @@ lineage stays short however many rounds the graph needs.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grouplend.plans.workspace import ensure_checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def guarantee_edges(guarantors: DataFrame, loans: DataFrame) -> DataFrame:
     """Distinct guarantor -> borrower edges of existing loans, self-guarantees removed."""
@@ -78,7 +78,7 @@ def trim(edges: DataFrame, rounds: int = TRIM_ROUNDS) -> DataFrame:
 
 def _propagate_min(edges: DataFrame, colours: DataFrame) -> DataFrame:
     """Min-label propagation: colour(v) = smallest id that reaches v."""
-    for i in range(MAX_ROUNDS):
+    for i in count():
         incoming = (
             edges.join(colours.withColumnRenamed("v", "src"), "src")
             .groupBy(F.col("dst").alias("v"))
@@ -107,7 +107,7 @@ def _close_components(edges: DataFrame, colours: DataFrame) -> DataFrame:
     same = _checkpoint(same)
     found = _checkpoint(colours.filter(F.col("v") == F.col("colour")))
     n = found.count()
-    for i in range(MAX_ROUNDS):
+    for i in count():
         step = (
             same.join(found.withColumnRenamed("v", "dst"), ["dst", "colour"])
             .select(F.col("src").alias("v"), "colour")
@@ -127,9 +127,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     result = spark.createDataFrame([], "member_id bigint, component bigint")
     edges = trim(edges)
-    for _ in range(MAX_ROUNDS):
-        if edges.isEmpty():
-            break
+    while not edges.isEmpty():
         vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
         colours = _propagate_min(edges, vertices.select("v", F.col("v").alias("colour")))
         components = _close_components(edges, colours)

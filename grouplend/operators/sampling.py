@@ -68,11 +68,11 @@ def sample_by_class(df: DataFrame, label: str = "fpd", key: str = "installment_i
     """Seeded per-class sample without replacement.
 
     ``sizes`` maps class to rows to keep; by default every class keeps as many
-    rows as the smallest class has (a balanced sample).
+    rows as the smallest class has (a balanced sample); with one class absent, none.
     """
     counts = class_counts(df, label)
     if sizes is None:
-        smallest = min(counts.values()) if counts else 0
+        smallest = min(counts.values()) if len(counts) > 1 else 0
         sizes = {c: smallest for c in counts}
     quota = F.create_map(*[x for c, n in sizes.items() for x in (F.lit(c), F.lit(int(n)))])
     ranked = hash_rank(df, key, label, seed, bucket_bits_for(max(counts.values(), default=0)))

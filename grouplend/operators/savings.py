@@ -23,6 +23,7 @@ from grouplend.functions.expressions import (
     TODAY_SQL_LITERAL,
     clip_at_zero,
     days_between_dates,
+    flag,
     floor_div,
     round_even_sql,
     round_half_even,
@@ -156,11 +157,12 @@ inactive_savings_months = _ledger_projection("inactive_savings_months")
 
 
 def penalty_features(penalties: DataFrame, as_of, recent_days: int = 90) -> DataFrame:
-    """Per member: all-time penalty count and a flag for a cycle month in the last 90 days."""
-    since = F.lit(today_date(as_of) - _dt.timedelta(days=recent_days))
+    """Per member: all-time penalty count and a flag for a cycle month in the 90 days up to the as-of date."""
+    today = today_date(as_of)
+    recent = F.col("cycle_month").between(F.lit(today - _dt.timedelta(days=recent_days)), F.lit(today))
     return penalties.filter(F.col("member_id").isNotNull()).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("penalty_count"),
-        F.max(F.when(F.col("cycle_month") >= since, F.lit(1)).otherwise(F.lit(0))).alias("recent_penalty_flag"),
+        F.max(flag(recent)).alias("recent_penalty_flag"),
     )
 
 

@@ -10,7 +10,8 @@ adaptive execution broadcasts them when their measured size allows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from grouplend.operators import labels as label_ops
 from grouplend.operators import member as member_ops
 from grouplend.operators import product as product_ops
 from grouplend.operators import savings as savings_ops
+from grouplend.plans.workspace import CONF_KEY, job_path
 from grouplend.sources.tables import Tables
 
 # Feature order of the matrix, by domain.  Penalty and branch-type features
@@ -87,9 +89,8 @@ class SharedInputs:
 
     They are one row per loan or member, far smaller than the tables they
     summarise, and are read by several consumers that prune different
-    columns (which stops Spark from reusing the shuffle), so they are
-    persisted (memory, spilling to disk); a lost block is recomputed from
-    its lineage.
+    columns (which stops Spark from reusing the shuffle), so each matrix
+    writes them to a new folder of its own and reads them back.
     """
 
     def __init__(self, t: Tables, as_of):
@@ -101,7 +102,13 @@ class SharedInputs:
 
 
 def _keep(df: DataFrame) -> DataFrame:
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """A stored copy; without a shared folder in the session, ``df`` itself, computed by each reader."""
+    spark = df.sparkSession
+    if not spark.conf.get(CONF_KEY, None):
+        return df
+    path = job_path(spark, "aggregates", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def loan_grain_features(t: Tables, as_of, shared: SharedInputs | None = None) -> DataFrame:

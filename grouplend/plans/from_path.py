@@ -10,6 +10,7 @@ source snapshot and can be passed explicitly.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,8 +43,8 @@ def _t(spark: SparkSession, source_dir: str) -> Tables:
     return Tables(spark, source_dir)
 
 
-def _labels(spark, source_dir, as_of):
-    return label_ops.fpd_label(_t(spark, source_dir)["loan_installments"], as_of)
+def _labels(spark, source_dir, as_of, grace_days=label_ops.DEFAULT_GRACE_DAYS):
+    return label_ops.fpd_label(_t(spark, source_dir)["loan_installments"], as_of, grace_days)
 
 
 def _spine(spark, source_dir, as_of):
@@ -55,22 +56,27 @@ def _matrix(spark, source_dir, as_of):
     return feature_matrix(_t(spark, source_dir), as_of)
 
 
+def _stored_matrix(spark, source_dir, as_of):
+    """The matrix as a table of this call's own, for reports that read it more than once."""
+    return training.materialise(spark, _matrix(spark, source_dir, as_of), job_path(spark, "matrix", uuid.uuid4().hex))
+
+
 def _source_tag(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 # ---- labels and portfolio views
 
-def first_installments(spark, source_dir) -> DataFrame:
-    return label_ops.first_installments(_t(spark, source_dir)["loan_installments"])
+def first_installments(spark, source_dir, grace_days=label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
+    return label_ops.first_installments(_t(spark, source_dir)["loan_installments"], grace_days)
 
 
-def matured_first_installments(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return label_ops.matured_first_installments(_t(spark, source_dir)["loan_installments"], as_of)
+def matured_first_installments(spark, source_dir, as_of=DEFAULT_AS_OF, grace_days=label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
+    return label_ops.matured_first_installments(_t(spark, source_dir)["loan_installments"], as_of, grace_days)
 
 
-def fpd_label(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return _labels(spark, source_dir, as_of)
+def fpd_label(spark, source_dir, as_of=DEFAULT_AS_OF, grace_days=label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
+    return _labels(spark, source_dir, as_of, grace_days)
 
 
 def loan_spine(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -342,6 +348,24 @@ avg_prior_loan_duration = _history("avg_prior_loan_duration")
 completed_loans_count = _history("completed_loans_count")
 
 
+# ---- penalties and branches
+
+def penalty_count(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per member, how many penalties were ever charged."""
+    return savings_ops.penalty_count(_t(spark, source_dir)["penalty_applied"], as_of)
+
+
+def recent_penalty_flag(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per member with penalties, whether one fell in the 90 days up to the as-of date."""
+    return savings_ops.recent_penalty_flag(_t(spark, source_dir)["penalty_applied"], as_of)
+
+
+def branch_type(spark, source_dir) -> DataFrame:
+    """The type of each loan's branch."""
+    t = _t(spark, source_dir)
+    return branch_ops.branch_type(t["loan_accounts"], t["branches"])
+
+
 # ---- matrix, profiling and preparation
 
 def fpd_feature_matrix(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -349,27 +373,27 @@ def fpd_feature_matrix(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def null_profile(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.null_profile(_matrix(spark, source_dir, as_of))
+    return prof.null_profile(_stored_matrix(spark, source_dir, as_of))
 
 
 def std_report(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.std_report(_matrix(spark, source_dir, as_of))
+    return prof.std_report(_stored_matrix(spark, source_dir, as_of))
 
 
 def std_bands(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.std_bands(_matrix(spark, source_dir, as_of))
+    return prof.std_bands(_stored_matrix(spark, source_dir, as_of))
 
 
 def std_summary(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.std_summary(_matrix(spark, source_dir, as_of))
+    return training.std_summary(_stored_matrix(spark, source_dir, as_of))
 
 
 def categorical_profile(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.categorical_profile(_matrix(spark, source_dir, as_of))
+    return prof.categorical_profile(_stored_matrix(spark, source_dir, as_of))
 
 
 def approx_feature_quantiles(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.approx_feature_quantiles(_matrix(spark, source_dir, as_of))
+    return prof.approx_feature_quantiles(_stored_matrix(spark, source_dir, as_of))
 
 
 def approx_distinct_profile(spark, source_dir) -> DataFrame:
@@ -380,31 +404,31 @@ def approx_distinct_profile(spark, source_dir) -> DataFrame:
 
 
 def drop_low_variance(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.drop_low_variance(_matrix(spark, source_dir, as_of))
+    return training.drop_low_variance(_stored_matrix(spark, source_dir, as_of))
 
 
 def log_high_variance(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.log_high_variance(_matrix(spark, source_dir, as_of))
+    return training.log_high_variance(_stored_matrix(spark, source_dir, as_of))
 
 
 def drop_all_null(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.drop_all_null(_matrix(spark, source_dir, as_of))
+    return training.drop_all_null(_stored_matrix(spark, source_dir, as_of))
 
 
 def one_hot_encode(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.one_hot_encode(_matrix(spark, source_dir, as_of))
+    return training.one_hot_encode(_stored_matrix(spark, source_dir, as_of))
 
 
 def fill_zero(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.fill_zero(_matrix(spark, source_dir, as_of))
+    return training.fill_zero(_stored_matrix(spark, source_dir, as_of))
 
 
 def impute_median(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.impute_median(_matrix(spark, source_dir, as_of))
+    return training.impute_median(_stored_matrix(spark, source_dir, as_of))
 
 
 def stratified_split(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.split_matrix(_matrix(spark, source_dir, as_of).select("installment_id", "fpd"))
+    return training.split_matrix(_labels(spark, source_dir, as_of).select("installment_id", "fpd"))
 
 
 def standardize(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -415,7 +439,7 @@ def standardize(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def _train(name):
     def build(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
-        return training.train_one(_t(spark, source_dir), as_of, name, settings)
+        return training.train_one(_t(spark, source_dir), as_of, name, settings, _job_root(spark, source_dir))
 
     build.__name__ = f"train_{name}"
     build.__doc__ = f"Fit the {name.replace('_', ' ')} model on training rows, save it, score the test rows."
@@ -430,8 +454,8 @@ train_neural_net = _train("neural_net")
 
 
 def score_models(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
-    """The long score table written by the training run (made first when none is stored)."""
-    return training.stored_scores(_t(spark, source_dir), as_of, settings, output_dir=_job_root(spark, source_dir))
+    """Fit all models on the training rows and score the test rows."""
+    return training.score_models(_t(spark, source_dir), as_of, settings, output_dir=_job_root(spark, source_dir))
 
 
 def validation_metrics(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
@@ -491,14 +515,13 @@ def streaming_fpd_labels(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def streaming_member_savings_totals(spark, source_dir) -> DataFrame:
     root = f"{_job_root(spark, source_dir)}/stream_savings_totals"
-    accounts = _t(spark, source_dir)["savings_accounts"]
     return savings_stream.streaming_member_savings_totals(
-        spark, source_dir, accounts, f"{root}/table", f"{root}/checkpoint"
+        spark, source_dir, lambda: _t(spark, source_dir)["savings_accounts"], f"{root}/table", f"{root}/checkpoint"
     )
 
 
 # ---- evaluation over a score table written by score_models
 
 def model_leaderboard(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Models of the stored training run ranked by AUC."""
+    """All models, fitted anew, ranked by AUC."""
     return ev.model_leaderboard(score_models(spark, source_dir, as_of))

@@ -91,19 +91,18 @@ def current_label_table(spark: SparkSession, table_path: str) -> DataFrame | Non
     return None if last is None else spark.read.parquet(f"{table_path}/v={last}")
 
 
-def merge_labels(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Rows of ``incoming`` plus rows of ``current`` whose installment id it lacks."""
-    if current is None:
-        return incoming
-    kept = current.join(incoming.select("installment_id"), "installment_id", "left_anti")
-    return incoming.unionByName(kept.select(*incoming.columns))
+def same_rows(current: DataFrame, incoming: DataFrame) -> bool:
+    """Whether two label tables hold the same rows."""
+    columns = incoming.columns
+    return current.columns == columns and current.exceptAll(incoming).isEmpty() and incoming.exceptAll(current).isEmpty()
 
 
 def fpd_label_upsert(t: Tables, as_of, table_path: str | None = None, output_dir: str | None = None,
                      grace_days: int = label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
-    """Merge the labels at ``as_of`` into a versioned label table, keyed by installment id.
+    """Bring a versioned label table to the labels at ``as_of``.
 
-    Each run writes a complete new version, then appends one row to the commit
+    Labels that changed are replaced, and those whose installment is no longer
+    due are dropped.  A run without changes adds no version.  Otherwise it writes a complete new version, then appends one row to the commit
     log.  Readers see only committed versions, so a run stopped midway leaves
     the table as it was, and rerunning repeats the same merge.
     """
@@ -114,7 +113,9 @@ def fpd_label_upsert(t: Tables, as_of, table_path: str | None = None, output_dir
     current = None if last is None else spark.read.parquet(f"{table_path}/v={last}")
     version = 1 if last is None else last + 1
     incoming = label_ops.fpd_label(t["loan_installments"], as_of, grace_days)
-    write_table(merge_labels(current, incoming), f"{table_path}/v={version}")
+    if current is not None and same_rows(current, incoming):
+        return current
+    write_table(incoming, f"{table_path}/v={version}")
     log = spark.createDataFrame([(version, as_of_tag(as_of))], "version bigint, as_of string")
     log.coalesce(1).write.mode("append").parquet(f"{table_path}/_commits")
     return spark.read.parquet(f"{table_path}/v={version}")

@@ -66,12 +66,14 @@ def fpd_model_training_run(t: Tables, as_of, settings: mdl.ModelSettings | None
     """Label, build the matrix, prepare, split, train five models, score and rank them.
 
     Writes the label spine, the feature matrix, each fitted pipeline, the
-    model input names, the long score table and the leaderboard under
+    model input names, the long score table, each model's classification report
+    and confusion matrix, and the leaderboard under
     ``<root>/grouplend/run/<as_of>``; returns the leaderboard.
     """
     spark = t.spark
     root = run_root(spark, as_of, output_dir)
-    labels = materialise(spark, label_ops.fpd_label(t["loan_installments"], as_of, grace_days), f"{root}/labels")
+    labels = materialise(spark, label_ops.loan_spine(
+        label_ops.fpd_label(t["loan_installments"], as_of, grace_days), t["loan_accounts"]), f"{root}/labels")
     matrix = materialise(spark, feature_matrix(t, as_of, grace_days, labels=labels), f"{root}/feature_matrix")
     data = mdl.prepare_split(split_matrix(matrix))
     fitted, scores = score_all(data, settings)
@@ -80,6 +82,8 @@ def fpd_model_training_run(t: Tables, as_of, settings: mdl.ModelSettings | None
         mdl.full_pipeline(data, stages).write().overwrite().save(f"{root}/models/{name}")
     inputs = spark.createDataFrame(list(enumerate(data.inputs)), "slot int, feature string")
     write_table(inputs.coalesce(1), f"{root}/model_inputs")
+    write_table(ev.classification_report(scores), f"{root}/classification_report")
+    write_table(ev.confusion_matrix(scores), f"{root}/confusion_matrix")
     board = materialise(spark, ev.model_summary(scores), f"{root}/leaderboard")
     data.train.unpersist()
     data.test.unpersist()
@@ -106,11 +110,11 @@ def best_model(spark: SparkSession, root: str) -> str:
     return spark.read.parquet(f"{root}/leaderboard").filter(F.col("is_best")).select("model").first()["model"]
 
 
-def stored_scores(t: Tables, as_of, settings: mdl.ModelSettings | None = None,
-                  output_dir: str | None = None) -> DataFrame:
-    """The long test-row score table of the stored training run."""
-    root = stored_run(t, as_of, settings, output_dir)
-    return t.spark.read.parquet(f"{root}/scores")
+def score_models(t: Tables, as_of, settings: mdl.ModelSettings | None = None,
+                 output_dir: str | None = None) -> DataFrame:
+    """Fit all models and return their scores of the test rows."""
+    fpd_model_training_run(t, as_of, settings, output_dir)
+    return t.spark.read.parquet(f"{run_root(t.spark, as_of, output_dir)}/scores")
 
 
 def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as_of=None,
@@ -135,11 +139,12 @@ def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as
 
 def feature_importance(t: Tables, as_of, settings: mdl.ModelSettings | None = None, k: int = 20,
                        output_dir: str | None = None) -> DataFrame:
-    """Top-k impurity importances of the stored run's best model when it is a tree
-    ensemble; no rows otherwise."""
+    """Fit all models; top-k impurity importances of the best one when it is a tree
+    ensemble, no rows otherwise."""
     spark = t.spark
     schema = "feature string, importance double, rank int"
-    root = stored_run(t, as_of, settings, output_dir)
+    fpd_model_training_run(t, as_of, settings, output_dir)
+    root = run_root(spark, as_of, output_dir)
     name = best_model(spark, root)
     if name not in ("random_forest", "boosted_trees"):
         return spark.createDataFrame([], schema)

@@ -2,13 +2,11 @@
 
 Outputs go under a shared folder: the session's ``spark.checkpoint.dir``
 (which a cluster points at shared storage) unless the caller names one.
-Only a local-mode session may fall back to a fresh temporary folder.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -16,17 +14,13 @@ CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession, output_dir: str | None = None) -> str:
-    """The folder under which jobs write, created for local runs only when nothing is configured."""
+    """The folder under which jobs write, named by the caller or the session."""
     if output_dir:
         return output_dir.rstrip("/")
     configured = spark.conf.get(CONF_KEY, None)
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CONF_KEY} to a shared folder (or pass output_dir) before running jobs on a cluster")
-    path = tempfile.mkdtemp(prefix="grouplend-")
-    spark.conf.set(CONF_KEY, path)
-    return path
+    if not configured:
+        raise RuntimeError(f"set {CONF_KEY} to a folder that all executors share, or pass output_dir")
+    return configured.rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, output_dir: str | None = None) -> str:

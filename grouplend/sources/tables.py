@@ -134,9 +134,10 @@ class Tables(Mapping):
         return len(self._frames)
 
 
-def load_tables(spark: SparkSession, source: str, names: Iterable[str] | None = None) -> Tables:
+def load_tables(spark: SparkSession, source: str, names: Iterable[str] | None = None,
+                jdbc_options: Mapping[str, str] | None = None) -> Tables:
     """The named tables (all twelve by default), validated eagerly against their schemas."""
-    tables = Tables(spark, source)
+    tables = Tables(spark, source, jdbc_options=jdbc_options)
     for name in names or SCHEMAS:
         tables[name]
     return tables

@@ -2,10 +2,11 @@
 
 Resent copies are dropped with streaming deduplication on the transaction
 id (state kept in the checkpoint, so a restart neither loses nor double
-counts a row).  Rows are matched to their member through the static
-``savings_accounts`` table -- a stream-static join -- and folded into a
-running aggregate per member.  Late postings still count: the aggregate is
-not windowed and no watermark drops rows.
+counts a row).  The stream totals each account; accounts are matched to their
+members when a batch is published, from the accounts known by then, so an
+account added later brings its earlier transactions along, and a pooled
+account with many rows is one row by the time it is joined.  Late postings
+still count: the aggregate is not windowed and no watermark drops rows.
 
 Deduplication state grows with the number of distinct transaction ids; for
 very long-running streams, configure the RocksDB state store provider
@@ -14,6 +15,8 @@ very long-running streams, configure the RocksDB state store provider
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,29 +29,33 @@ def ledger_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
     return table_stream(spark, source_dir, "savings_transactions", max_files_per_trigger)
 
 
-def member_totals(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Distinct transactions joined to their account's member and totalled (batch or stream)."""
+def account_totals(ledger: DataFrame) -> DataFrame:
+    """Distinct transactions totalled by account (batch or stream)."""
+    return ledger.dropDuplicates(["id"]).groupBy("savings_account_id").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.sum("sav_cr").alias("total_credit"),
+        F.sum("sav_dr").alias("total_debit"), F.max("fin_st_dt").alias("last_txn_date"))
+
+
+def member_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Account totals added up for each member."""
     owners = accounts.select(F.col("id").alias("savings_account_id"), "member_id")
-    return (
-        ledger.dropDuplicates(["id"])
-        .join(owners, "savings_account_id", "inner")
-        .groupBy("member_id")
-        .agg(
-            F.count(F.lit(1)).alias("txn_count"),
-            F.coalesce(F.sum("sav_cr"), F.lit(0.0)).alias("total_credit"),
-            F.coalesce(F.sum("sav_dr"), F.lit(0.0)).alias("total_debit"),
-            F.max("fin_st_dt").alias("last_txn_date"),
-        )
-    )
+    return totals.join(owners, "savings_account_id").groupBy("member_id").agg(
+        F.sum("txn_count").alias("txn_count"),
+        F.coalesce(F.sum("total_credit"), F.lit(0.0)).alias("total_credit"),
+        F.coalesce(F.sum("total_debit"), F.lit(0.0)).alias("total_debit"),
+        F.max("last_txn_date").alias("last_txn_date"))
 
 
-def start_totals_stream(spark: SparkSession, source_dir: str, accounts: DataFrame, output_path: str,
+def start_totals_stream(spark: SparkSession, source_dir: str, accounts: Callable[[], DataFrame], output_path: str,
                         checkpoint_path: str, available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Start the running-totals query; each trigger rewrites the complete totals table."""
-    totals = member_totals(ledger_stream(spark, source_dir, max_files_per_trigger), accounts)
+    """Start the running-totals query; each trigger rewrites the complete totals table.
+
+    ``accounts`` gives the accounts table as it stands when a batch is published.
+    """
+    totals = account_totals(ledger_stream(spark, source_dir, max_files_per_trigger))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        member_totals(batch, accounts()).write.mode("overwrite").parquet(output_path)
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -59,7 +66,7 @@ def start_totals_stream(spark: SparkSession, source_dir: str, accounts: DataFram
     return writer.start()
 
 
-def streaming_member_savings_totals(spark: SparkSession, source_dir: str, accounts: DataFrame, output_path: str,
+def streaming_member_savings_totals(spark: SparkSession, source_dir: str, accounts: Callable[[], DataFrame], output_path: str,
                                     checkpoint_path: str) -> DataFrame:
     """Consume everything available, then return the published totals."""
     query = start_totals_stream(spark, source_dir, accounts, output_path, checkpoint_path)

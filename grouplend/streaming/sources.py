@@ -15,7 +15,9 @@ def table_stream(spark: SparkSession, source_dir: str, name: str, max_files_per_
     file is watched through its parent folder, filtered to that file name.
     """
     path = f"{source_dir.rstrip('/')}/{name}.parquet"
-    files = spark.read.parquet(path).inputFiles()
+    stored = spark.read.parquet(path)
+    conform(stored, SCHEMAS[name], name)  # the stream below would read a missing column as nulls
+    files = stored.inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

@@ -39,8 +39,8 @@ def test_label_stream_equals_batch_and_resumes(spark, sf01, out_dir):
 
 def test_savings_totals_stream_counts_copies_once(spark, sf01, out_dir):
     t = Tables(spark, sf01)
-    got = savings_totals.streaming_member_savings_totals(spark, sf01, t["savings_accounts"], f"{out_dir}/t", f"{out_dir}/c")
-    batch = savings_totals.member_totals(t["savings_transactions"], t["savings_accounts"])
+    got = savings_totals.streaming_member_savings_totals(spark, sf01, lambda: t["savings_accounts"], f"{out_dir}/t", f"{out_dir}/c")
+    batch = savings_totals.member_totals(savings_totals.account_totals(t["savings_transactions"]), t["savings_accounts"])
     cols = ["member_id", "txn_count", "last_txn_date"]
     assert as_set(got, cols) == as_set(batch, cols)
 
