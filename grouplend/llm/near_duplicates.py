@@ -154,7 +154,8 @@ def find_links(docs: DataFrame, classes: DataFrame, folder: str, settings: Setti
             yield pa.record_batch([batch.column("id"), pa.array(shingle_sets, pa.binary()), pa.array(signature, pa.binary())],
                                   ["id", "shingles", "signature"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(units.select("id").distinct(), "id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        units.select("id").distinct().hint("merge"), "id")  # one plan at every size
     sets = texts.mapInArrow(full_sets, "id long, shingles binary, signature binary")
     total = settings.rows * settings.bands
     steps = [(n, least_matches(n, settings.similarity_percent / 100, settings.miss_probability))
