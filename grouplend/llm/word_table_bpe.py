@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouplend.llm.blobs import from_planes, in_planes, packed, unpacked
-from grouplend.llm.encoding import ENCODE_BYTES, rank_vocabulary, split_pieces, spread
+from grouplend.llm.encoding import rank_vocabulary, split_pieces, spread
 from grouplend.llm.word_arrays import hash_strings, mix, text_batches
 
 SHARD_BYTES = 16 << 20  # of text for each task that encodes words
@@ -36,8 +36,9 @@ def _table(rows: list[tuple[int, int, bytes]]) -> pa.Table:
     return pa.table({"chunk": pa.array(chunk, pa.int64()), "shard": pa.array(shard, pa.int32()), "payload": pa.array(payload, pa.binary())})
 
 
-def _split(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    for batch, texts in text_batches(batches, limit=ENCODE_BYTES):
+def _split(batches: Iterator[pa.RecordBatch], shards: int, words_only: bool) -> Iterator[pa.RecordBatch]:
+    """Each chunk's distinct words by shard, or else its row of codes."""
+    for batch, texts in text_batches(batches):
         coded, before = split_pieces(b"".join(texts), np.cumsum([0, *map(len, texts)]))
         code, words = coded.indices.to_numpy(), coded.dictionary
         order = np.argsort(-np.bincount(code, minlength=len(words)), kind="stable")  # small codes for frequent words
@@ -49,16 +50,15 @@ def _split(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Record
         doc_id = batch.column("doc_id")
         seed = np.concatenate([doc_id.fill_null(-1).to_numpy(), before, hashes.view(np.int64)[:1000]]).view(np.uint64)
         chunk = int(mix(np.cumsum(mix(seed))[-1:]).view(np.int64)[0])
-        rows = [(chunk, TEXT, packed(codes=in_planes(rank[code]), shard=shard, before=before, doc_id=doc_id))]
-        for s in np.unique(shard):
-            rows.append((chunk, int(s), packed(words=words.filter(pa.array(shard == s)))))
+        if words_only:
+            rows = [(chunk, int(s), packed(words=words.filter(pa.array(shard == s)))) for s in np.unique(shard)]
+        else:
+            rows = [(chunk, TEXT, packed(codes=in_planes(rank[code]), shard=shard, before=before, doc_id=doc_id))]
         yield from _table(rows).to_batches()
 
 
 def _encode(table: pa.Table, ranks: str) -> pa.Table:
-    """Rows of one shard get the ids of their words; rows of texts pass."""
-    if table["shard"][0].as_py() == TEXT:
-        return table.select(["chunk", "shard", "payload"])
+    """For each chunk, the ids of its words in one shard."""
     lists = [unpacked(x)["words"] for x in table["payload"].to_pylist()]
     coded = pa.concat_arrays(lists).dictionary_encode()
     vocabulary = rank_vocabulary(ranks)
@@ -97,10 +97,11 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = min(size // SHARD_BYTES + 8, 60_000)
-    rows = docs.mapInArrow(lambda it: _split(it, shards), _ROWS)
-    owner = F.when(F.col("shard") == TEXT, F.col("chunk")).otherwise(F.col("shard").cast("long"))
-    encoded = rows.withColumn("owner", owner).groupBy("owner", "shard").applyInArrow(lambda t: _encode(t, ranks), _ROWS)
-    return encoded.groupBy("chunk").applyInArrow(_reassemble, "doc_id long, ids binary")
+    # Splitting the texts twice costs less than moving their codes twice.
+    words = docs.mapInArrow(lambda it: _split(it, shards, True), _ROWS)
+    codes = docs.mapInArrow(lambda it: _split(it, shards, False), _ROWS)
+    encoded = words.groupBy("shard").applyInArrow(lambda t: _encode(t, ranks), _ROWS)
+    return codes.unionByName(encoded).groupBy("chunk").applyInArrow(_reassemble, "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -110,7 +111,7 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
         vocabulary = rank_vocabulary(ranks)
         tokens = [vocabulary.decode_single_token_bytes(i) for i in range(vocabulary.n_vocab)]
         flat, first = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum([0, *map(len, tokens)])
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             decoded = [spread(flat, first, np.frombuffer(x, dtype="<u4"))[0].tobytes() for x in batch.column("ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
 
