@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouplend.llm.storage import run_folder, stored
@@ -62,6 +62,8 @@ def _byte_classes() -> np.ndarray:
 _CLASSES = _byte_classes()
 _MEASURES = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
              "n_repeat_words long, characters array<long>, common array<long>")
+_HISTOGRAMS = ("characters", "common")
+_JUDGED = _MEASURES.replace("characters array<long>, common array<long>", "character_distance double, word_distance double")
 
 
 def _later_copies(doc: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -121,39 +123,49 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), "text").mapInArrow(count, _MEASURES)
 
 
-def _shares(histogram: Column) -> Column:
-    total = F.aggregate(histogram, F.lit(0).cast("double"), lambda a, x: a + x)
-    return F.transform(histogram, lambda x: F.when(total > 0, x / total).otherwise(0.0))
+def distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (base 2, from 0 to 1) of each row of counts to the reference."""
+    p = histograms / np.maximum(histograms.sum(axis=1, keepdims=True), 1)
+    q = np.broadcast_to(reference / max(reference.sum(), 1), p.shape)
+    middle = (p + q) / 2
+    with np.errstate(divide="ignore", invalid="ignore"):
+        terms = np.where(p > 0, p * np.log2(p / middle), 0) + np.where(q > 0, q * np.log2(q / middle), 0)
+    return np.sqrt(np.maximum(terms.sum(axis=1) / 2, 0))
 
 
-def _distance(histogram: Column, reference: Column) -> Column:
-    """Jensen-Shannon distance (base 2, from 0 to 1)."""
-    part = lambda x, y: F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
-    terms = F.zip_with(_shares(histogram), _shares(reference), lambda p, q: part(p, q) + part(q, p))
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
+def _references(measures: DataFrame) -> dict[str, dict[str, np.ndarray]]:
+    """Both histograms of each listed language, added up over its documents."""
+    found: dict[str, dict[str, np.ndarray]] = {}
+    for name in _HISTOGRAMS:
+        bins = measures.filter(F.col("lang").isin(list(COMMON_WORDS))).select("lang", F.posexplode(name))
+        for r in bins.groupBy("lang", "pos").agg(F.sum("col").alias("n")).orderBy("lang", "pos").collect():
+            found.setdefault(r["lang"], {}).setdefault(name, []).append(r["n"])
+    return {lang: {name: np.array(n, dtype=np.float64) for name, n in both.items()} for lang, both in found.items()}
 
 
 def judge(measures: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The measures with both distances, ``base_failed`` and ``kept``."""
-    languages = measures.filter(F.col("lang").isin(list(COMMON_WORDS)))
-    added = {}
-    for name in ("characters", "common"):
-        bins = languages.select("lang", F.posexplode(name)).groupBy("lang", "pos").agg(F.sum("col").cast("double").alias("n"))
-        added[name] = bins.groupBy("lang").agg(F.transform(
-            F.array_sort(F.collect_list(F.struct("pos", "n"))), lambda x: x["n"]).alias(f"{name}_reference"))
-    references = F.broadcast(added["characters"].join(added["common"], "lang"))  # one row for each listed language
+    references = _references(measures)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lang = np.array(batch.column("lang").to_pylist(), dtype=object)
+            columns = [c for name, c in zip(batch.schema.names, batch.columns) if name not in _HISTOGRAMS]
+            for name in _HISTOGRAMS:
+                counts = batch.column(name).flatten().to_numpy().reshape(len(lang), -1)
+                found = np.full(len(lang), np.nan)
+                for known, both in references.items():
+                    found[lang == known] = distance(counts[lang == known], both[name])
+                columns.append(pa.array(found, from_pandas=True))
+            yield pa.record_batch(columns, [f.split()[0] for f in _JUDGED.split(", ")])
+
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
     unlike = (
         (F.col("n_words") >= limits.min_words_for_characters) & (F.col("character_distance") > limits.max_character_distance)
         | (F.col("n_words") >= limits.min_words_for_common) & (F.col("word_distance") > limits.max_word_distance))
-    return (
-        measures.join(references, "lang", "left")
-        .withColumn("character_distance", _distance(F.col("characters"), F.col("characters_reference")))
-        .withColumn("word_distance", _distance(F.col("common"), F.col("common_reference")))
-        .withColumn("base_failed", base_failed)
-        .withColumn("kept", ~base_failed & ~F.coalesce(unlike, F.lit(False)))
-        .drop("characters", "common", "characters_reference", "common_reference"))
+    return measures.mapInArrow(compare, _JUDGED).withColumn("base_failed", base_failed).withColumn(
+        "kept", ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)))
 
 
 def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
