@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,8 @@ from grouplend.llm.storage import run_folder, stored
 from grouplend.llm.word_arrays import mix, text_batches
 
 SLICES = 32
+BLOCK_BYTES = 1 << 18  # of text whose n-grams are in memory at once, however long a text is
+BATCH_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -38,13 +41,13 @@ class Settings:
     ``toxic_weight``: how much more a toxic text counts in the fit, as they are rare.
     """
 
-    sizes: tuple[int, ...] = (4, 5)
+    sizes: tuple[int, ...] = (7,)
     buckets: int = 1 << 20
     max_documents: int = 20_000
     min_texts: int = 5
     min_ratio: float = 1.0
-    penalty: float = 0.0003
-    toxic_weight: float = 3.0
+    penalty: float = 0.003
+    toxic_weight: float = 6.0
 
 
 @dataclass(frozen=True)
@@ -59,18 +62,22 @@ class Model:
 def held_buckets(texts: list[bytes], settings: Settings, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (text number, bucket), each once, for the buckets where ``wanted`` is true."""
     # Blanks on both sides let n-grams show where a text's first and last words end.
-    data = np.frombuffer((b"  ".join([b"", *texts, b""])).lower(), dtype=np.uint8).astype(np.uint64)
-    starts = np.cumsum([2, *(len(t) + 2 for t in texts[:-1])])
+    data = np.frombuffer((b"  ".join([b"", *texts, b""])).lower(), dtype=np.uint8)
+    room = np.array([len(t) + 2 for t in texts])
+    room[0] += 1
+    room[-1] += 1
+    text_at = np.repeat(np.arange(len(texts)), room)
     pairs = []
-    for size in settings.sizes:
-        code = np.full(max(0, len(data) - size + 1), size, dtype=np.uint64)
+    for begin, size in product(range(0, len(data), BLOCK_BYTES), settings.sizes):
+        part = data[begin : begin + BLOCK_BYTES + size - 1].astype(np.uint64)
+        code = np.full(max(0, len(part) - size + 1), size, dtype=np.uint64)
         for i in range(size):
-            code = (code << np.uint64(8)) | data[i : i + len(code)]
+            code = (code << np.uint64(8)) | part[i : i + len(code)]
         bucket = (mix(code) % np.uint64(settings.buckets)).astype(np.int64)
         at = np.flatnonzero(wanted[bucket])
-        doc = np.maximum(np.searchsorted(starts, at + 1, side="right") - 1, 0)
-        pairs.append(doc * settings.buckets + bucket[at])
-    held = np.unique(np.concatenate(pairs))
+        pairs.append(text_at[begin + at] * settings.buckets + bucket[at])
+    held = np.sort(np.concatenate(pairs))
+    held = held[np.diff(held, prepend=-1) > 0]
     return held // settings.buckets, held % settings.buckets
 
 
@@ -78,12 +85,12 @@ def _count_texts(batches: Iterator[pa.RecordBatch], settings: Settings) -> Itera
     """For each class, how many texts hold each bucket, cut into slices of buckets."""
     counts = np.zeros((2, settings.buckets), dtype=np.int64)
     everything = np.ones(settings.buckets, dtype=bool)
-    for batch, texts in text_batches(batches):
+    for batch, texts in text_batches(batches, limit=BATCH_BYTES):
         doc, bucket = held_buckets(texts, settings, everything)
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)[doc]
         for label in (0, 1):
             counts[label] += np.bincount(bucket[toxic == label], minlength=settings.buckets)
-    parts = np.array_split(counts, SLICES, axis=1)
+    parts = np.split(counts, [i * settings.buckets // SLICES for i in range(1, SLICES)], axis=1)
     yield pa.record_batch([pa.array(range(SLICES), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
                           ["slice", "counts"])
 
@@ -103,7 +110,7 @@ def fit(docs: DataFrame, labels: DataFrame, folder: str, settings: Settings = Se
         clean, toxic = sum(np.frombuffer(x, dtype=np.int64).reshape(2, -1) for x in part["counts"])
         ratio = np.log((toxic + 1) / (n_toxic + 2)) - np.log((clean + 1) / (n - n_toxic + 2))
         keep = np.flatnonzero((clean + toxic >= settings.min_texts) & (np.abs(ratio) >= settings.min_ratio))
-        before = sum(len(x) for x in np.array_split(range(settings.buckets), SLICES)[: part["slice"].iloc[0]])
+        before = int(part["slice"].iloc[0]) * settings.buckets // SLICES
         return pd.DataFrame({"bucket": before + keep, "ratio": ratio[keep]})
 
     counts = texts.mapInArrow(lambda it: _count_texts(it, settings), "slice int, counts binary")
@@ -115,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, folder: str, settings: Settings = Se
     wanted[bucket] = True
 
     def held(batches):
-        for batch, raw in text_batches(batches):
+        for batch, raw in text_batches(batches, limit=BATCH_BYTES):
             doc, found = held_buckets(raw, settings, wanted)
             cuts = np.searchsorted(doc, np.arange(1, len(raw)))
             rows = [x.tolist() for x in np.split(np.searchsorted(bucket, found), cuts)]
@@ -136,7 +143,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches):
         m = shared.value
-        for batch, texts in text_batches(batches):
+        for batch, texts in text_batches(batches, limit=BATCH_BYTES):
             doc, bucket = held_buckets(texts, m.settings, m.weights != 0)
             total = m.intercept + np.bincount(doc, weights=m.weights[bucket], minlength=len(texts))
             yield pa.record_batch([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -40, 40))))], ["doc_id", "score"])
