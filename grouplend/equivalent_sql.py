@@ -13,7 +13,8 @@ MODULES = [
     "grouplend.operators.labels", "grouplend.operators.member", "grouplend.operators.product",
     "grouplend.operators.savings", "grouplend.operators.group", "grouplend.operators.kyc",
     "grouplend.operators.guarantor", "grouplend.operators.branch", "grouplend.operators.history",
-    "grouplend.operators.rings", "grouplend.plans.jobs",
+    "grouplend.operators.rings", "grouplend.operators.references", "grouplend.operators.point_in_time",
+    "grouplend.plans.jobs",
 ]
 
 

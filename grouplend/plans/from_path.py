@@ -28,7 +28,8 @@ from grouplend.operators import profiling as prof
 from grouplend.operators import rings as ring_ops
 from grouplend.operators import sampling as sampling_ops
 from grouplend.operators import savings as savings_ops
-from grouplend.plans import jobs, training
+from grouplend.operators.point_in_time import POINT_IN_TIME_COLUMNS
+from grouplend.plans import backtests, jobs, monitoring, training
 from grouplend.plans.feature_matrix import feature_matrix
 from grouplend.plans.workspace import as_of_tag, job_path
 from grouplend.sources.tables import Tables
@@ -36,6 +37,7 @@ from grouplend.streaming import labels as label_stream
 from grouplend.streaming import savings_totals as savings_stream
 
 DEFAULT_AS_OF = "2025-09-01T00:00:00Z"
+DRIFT_CUT = "2025-01-01T00:00:00Z"
 UPSERT_RUNS = ("2025-03-01T00:00:00Z", "2025-09-01T00:00:00Z")
 
 
@@ -477,6 +479,35 @@ def score_new_loans(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelS
                                     settings=settings)
 
 
+def trained_model_reports(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
+    """Precision, recall and F1 per class of each model, fitted anew; also writes the best one's confusion matrix."""
+    return training.trained_model_reports(_t(spark, source_dir), as_of, settings, output_dir=_job_root(spark, source_dir))
+
+
+def default_capture_by_decile(spark, source_dir, as_of=DEFAULT_AS_OF, settings: mdl.ModelSettings | None = None) -> DataFrame:
+    """Share of defaults that each model, fitted anew, finds among its riskiest tenths of loans."""
+    return monitoring.capture_by_decile(score_models(spark, source_dir, as_of, settings))
+
+
+def feature_drift_report(spark, source_dir, as_of=DEFAULT_AS_OF, cut=DRIFT_CUT) -> DataFrame:
+    """How far each feature has moved among loans disbursed since ``cut``."""
+    disbursals = _spine(spark, source_dir, as_of).select("installment_id", "disbursed_at")
+    return monitoring.feature_drift(_stored_matrix(spark, source_dir, as_of), disbursals, cut)
+
+
+def grace_period_study(spark, source_dir, as_of=DEFAULT_AS_OF, grace_days=(5, 30),
+                       settings: mdl.ModelSettings | None = None) -> DataFrame:
+    """Defaults and their predictability under several grace periods."""
+    return backtests.grace_period_study(_t(spark, source_dir), as_of, grace_days, settings=settings,
+                                        output_dir=_job_root(spark, source_dir))
+
+
+def walk_forward_backtest(spark, source_dir, as_of=DEFAULT_AS_OF, model="logistic",
+                          settings: mdl.ModelSettings | None = None) -> DataFrame:
+    """Per quarter, how well a model trained before it ranks the loans disbursed in it."""
+    return backtests.walk_forward_backtest(_t(spark, source_dir), as_of, model, settings, output_dir=_job_root(spark, source_dir))
+
+
 def _job_root(spark, source_dir) -> str:
     return job_path(spark, "by_source", _source_tag(source_dir))
 
@@ -499,6 +530,17 @@ def quarantine_unreadable_payments(spark, source_dir) -> DataFrame:
     return jobs.quarantine_unreadable_payments(_t(spark, source_dir), output_dir=_job_root(spark, source_dir))
 
 
+def orphan_quarantine(spark, source_dir) -> DataFrame:
+    """Set aside rows that refer to nothing, and count them per reference."""
+    return jobs.orphan_quarantine(_t(spark, source_dir), output_dir=_job_root(spark, source_dir))
+
+
+def point_in_time_features(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the features that were known before each labelled loan's disbursal."""
+    table = jobs.point_in_time_job(_t(spark, source_dir), as_of, output_dir=_job_root(spark, source_dir))
+    return table.select("installment_id", "fpd", *POINT_IN_TIME_COLUMNS)
+
+
 def fpd_label_upsert(spark, source_dir, runs=UPSERT_RUNS) -> DataFrame:
     """Apply the label merge for each as-of in ``runs`` (non-decreasing) and return the table."""
     t = _t(spark, source_dir)

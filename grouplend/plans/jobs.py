@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from grouplend.functions.payments import PAID_TIME_EXPR, is_unreadable_payment
 from grouplend.operators import labels as label_ops
+from grouplend.operators import references
 from grouplend.operators.labels import FPD_LABEL_SQL
+from grouplend.operators.point_in_time import point_in_time_features
 from grouplend.plans.feature_matrix import feature_matrix
 from grouplend.plans.training import materialise
 from grouplend.plans.workspace import as_of_tag, job_path
@@ -70,6 +72,20 @@ def quarantine_unreadable_payments(t: Tables, output_dir: str | None = None) ->
     return materialise(t.spark, unreadable_payments(t["loan_installments"]), path)
 
 
+def orphan_quarantine(t: Tables, output_dir: str | None = None) -> DataFrame:
+    """Write the rows that refer to nothing and the report of all references; returns the report."""
+    path = job_path(t.spark, "quarantine", "orphans", output_dir=output_dir)
+    keys = materialise(t.spark, references.orphan_keys(t), f"{path}/keys")
+    write_table(references.orphan_rows(t, keys), f"{path}/rows")
+    return materialise(t.spark, references.reference_report(t, keys).coalesce(1), f"{path}/report")
+
+
+def point_in_time_job(t: Tables, as_of, output_dir: str | None = None) -> DataFrame:
+    """Write the features known before disbursal for the labels at ``as_of``."""
+    path = job_path(t.spark, "point_in_time", as_of_tag(as_of), output_dir=output_dir)
+    return materialise(t.spark, point_in_time_features(t, label_ops.fpd_label(t["loan_installments"], as_of)), path)
+
+
 # ---------------------------------------------------------------- upsert
 
 

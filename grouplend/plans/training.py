@@ -67,7 +67,7 @@ def fpd_model_training_run(t: Tables, as_of, settings: mdl.ModelSettings | None
 
     Writes the label spine, the feature matrix, each fitted pipeline, the
     model input names, the long score table, each model's classification report
-    and confusion matrix, and the leaderboard under
+    and confusion matrix, the best model's confusion matrix, and the leaderboard under
     ``<root>/grouplend/run/<as_of>``; returns the leaderboard.
     """
     spark = t.spark
@@ -85,6 +85,8 @@ def fpd_model_training_run(t: Tables, as_of, settings: mdl.ModelSettings | None
     write_table(ev.classification_report(scores), f"{root}/classification_report")
     write_table(ev.confusion_matrix(scores), f"{root}/confusion_matrix")
     board = materialise(spark, ev.model_summary(scores), f"{root}/leaderboard")
+    best = scores.join(board.filter("is_best").select("model"), "model", "left_semi")
+    write_table(ev.confusion_matrix(best), f"{root}/best_confusion_matrix")
     data.train.unpersist()
     data.test.unpersist()
     return board.select("model", "auc", "somers_d", "accuracy", "rank", "is_best")
@@ -117,6 +119,13 @@ def score_models(t: Tables, as_of, settings: mdl.ModelSettings | None = None,
     return t.spark.read.parquet(f"{run_root(t.spark, as_of, output_dir)}/scores")
 
 
+def trained_model_reports(t: Tables, as_of, settings: mdl.ModelSettings | None = None,
+                          output_dir: str | None = None) -> DataFrame:
+    """Fit all models and return their stored classification report."""
+    fpd_model_training_run(t, as_of, settings, output_dir)
+    return t.spark.read.parquet(f"{run_root(t.spark, as_of, output_dir)}/classification_report")
+
+
 def score_new_loans(t: Tables, as_of, output_dir: str | None = None, training_as_of=None,
                     settings: mdl.ModelSettings | None = None) -> DataFrame:
     """Score the matrix rows with the saved best pipeline; write and return the scores.

@@ -79,7 +79,8 @@ SCHEMAS: dict[str, T.StructType] = {
 # Optional inputs: penalties charged to members and the branch dimension.
 # The feature matrix uses them when they are supplied.
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
-    "penalty_applied": _schema(("id", L), ("member_id", L), ("cycle_month", DT)),
+    "penalty_applied": _schema(("id", L), ("member_id", L), ("cycle_month", DT), ("penalty_amount", D), ("reason", S),
+                               ("created_at", TS)),
     "branches": _schema(("id", L), ("branch_type", S)),
 }
 

@@ -11,7 +11,7 @@ import duckdb
 SOURCE_TABLES = [
     "members", "loan_products", "loan_accounts", "loan_installments", "savings_accounts", "savings_transactions",
     "meeting_records", "attendance_records", "kyc_submissions", "loan_guarantors", "guarantor_exposure_snapshots",
-    "loan_ageing_snapshot",
+    "loan_ageing_snapshot", "penalty_applied", "branches",
 ]
 
 
