@@ -1,31 +1,29 @@
 """Circular guarantee rings: strongly connected components of the guarantee graph.
 
 A directed edge runs from a guarantor to the borrower of each guaranteed
-loan.  Members that can all reach each other form a ring.  Components are
-found with distributed colouring, all in DataFrame joins and aggregates:
-
-1. *trim*: a member with no incoming or no outgoing edge is on no cycle;
-   such members are removed for a few rounds;
-2. *colour*: every member takes the smallest id that can reach it
-   (min-label propagation along edges until nothing changes);
-3. *close*: a member whose colour is its own id is a root; the members of
-   its colour that reach the root backwards form its component, whose
-   smallest id is the root itself;
-4. found members leave the graph, edges between different colours are
-   dropped (no component spans two colours), and the loop repeats.
-
-Each round's state is checkpointed to the session's checkpoint folder so
-lineage stays short however many rounds the graph needs.
+loan.  Members that can all reach each other form a ring.  Every member learns
+two labels from its neighbours, until nothing changes: the smallest id that can
+reach it, and the smallest id that it can reach.  Where both agree, the member
+and that id reach each other, so they share a ring, which has that id as its
+smallest.  Members of one ring always have equal labels; so the search goes on
+among the other members, over the edges between equal labels.  Each time, at least
+the ring of the smallest id left is found, and usually nearly all.
+
+Labels are written to the shared folder after every few steps, so plans stay
+short and a lost executor costs one round.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grouplend.plans.workspace import ensure_checkpoint_dir
+from grouplend.plans.workspace import job_path
+from grouplend.sources.tables import write_table
+
+STEPS_PER_ROUND = 5
 
 
 def guarantee_edges(guarantors: DataFrame, loans: DataFrame) -> DataFrame:
@@ -40,108 +38,56 @@ def guarantee_edges(guarantors: DataFrame, loans: DataFrame) -> DataFrame:
     )
 
 
-TRIM_ROUNDS = 2
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
-def _step(df: DataFrame, round_no: int) -> DataFrame:
-    """Keep an iteration's state as a reliable checkpoint: short lineage, and a lost
-    executor costs one round, not the whole loop."""
-    return _checkpoint(df)
-
-
-def trim(edges: DataFrame, rounds: int = TRIM_ROUNDS) -> DataFrame:
-    """Remove edges touching members with no in-edge or no out-edge (a few rounds;
-    trimming only shrinks the work, the colouring is exact without it)."""
-    edges = _checkpoint(edges)
-    n = edges.count()
-    for i in range(rounds):
-        has_in = edges.select(F.col("dst").alias("v")).distinct()
-        has_out = edges.select(F.col("src").alias("v")).distinct()
-        both = has_in.join(has_out, "v")
-        kept = (
-            edges.join(both.withColumnRenamed("v", "src"), "src", "left_semi")
-            .join(both.withColumnRenamed("v", "dst"), "dst", "left_semi")
-            .select("src", "dst")
-        )
-        kept = _step(kept, i)
-        m = kept.count()
-        edges = kept
-        if m == n:
-            break
-        n = m
-    return edges
-
-
-def _propagate_min(edges: DataFrame, colours: DataFrame) -> DataFrame:
-    """Min-label propagation: colour(v) = smallest id that reaches v."""
-    for i in count():
-        incoming = (
-            edges.join(colours.withColumnRenamed("v", "src"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("colour").alias("_in"))
-        )
-        updated = colours.join(incoming, "v", "left").select(
-            "v", F.least(F.col("colour"), F.coalesce(F.col("_in"), F.col("colour"))).alias("colour"),
-            (F.col("_in") < F.col("colour")).alias("_changed"),
-        )
-        updated = _step(updated, i)
-        settled = updated.filter(F.col("_changed")).isEmpty()
-        colours = updated.drop("_changed")
-        if settled:
-            break
-    return colours
-
-
-def _close_components(edges: DataFrame, colours: DataFrame) -> DataFrame:
-    """Members reaching their colour's root backwards within the colour: (v, colour)."""
-    same = (
-        edges.join(colours.withColumnRenamed("v", "src").withColumnRenamed("colour", "c_src"), "src")
-        .join(colours.withColumnRenamed("v", "dst").withColumnRenamed("colour", "c_dst"), "dst")
-        .filter(F.col("c_src") == F.col("c_dst"))
-        .select("src", "dst", F.col("c_src").alias("colour"))
-    )
-    same = _checkpoint(same)
-    found = _checkpoint(colours.filter(F.col("v") == F.col("colour")))
-    n = found.count()
-    for i in count():
-        step = (
-            same.join(found.withColumnRenamed("v", "dst"), ["dst", "colour"])
-            .select(F.col("src").alias("v"), "colour")
-        )
-        grown = _step(found.unionByName(step).distinct(), i)
-        m = grown.count()
-        found = grown
-        if m == n:
-            break
-        n = m
-    return found
+def _stored(df: DataFrame) -> DataFrame:
+    path = write_table(df, job_path(df.sparkSession, "rings", uuid.uuid4().hex))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _pass_on(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Every member takes the smallest labels among its neighbours' and its own, to which it has links too."""
+    own = F.col("member_id") == F.col("neighbour")
+    return links.join(labels, "member_id").select(
+        F.col("neighbour").alias("member_id"),
+        F.when(F.col("forward"), F.col("reached_by")).alias("reached_by"),
+        F.when(~F.col("forward"), F.col("reaches")).alias("reaches"),
+        F.when(own, F.col("before")).alias("before"),
+    ).groupBy("member_id").agg(*[F.min(c).alias(c) for c in ("reached_by", "reaches", "before")])
+
+
+def _settled_labels(edges: DataFrame) -> DataFrame:
+    """Per member of ``edges``, the smallest id that reaches it and the smallest that it reaches."""
+    members = edges.select("src").union(edges.select("dst")).distinct()
+    links = edges.select(F.col("src").alias("member_id"), F.col("dst").alias("neighbour"), F.lit(True).alias("forward")).union(
+        edges.select("dst", "src", F.lit(False)))
+    for forward in (True, False):
+        links = links.union(members.select("src", "src", F.lit(forward)))
+    links = _stored(links)
+    labels = members.select(F.col("src").alias("member_id"), F.col("src").alias("reached_by"), F.col("src").alias("reaches"))
+    changed = True
+    while changed:
+        labels = labels.withColumn("before", F.struct("reached_by", "reaches"))
+        for _ in range(STEPS_PER_ROUND):
+            labels = _pass_on(links, labels)
+        labels = _stored(labels.select("member_id", "reached_by", "reaches",
+                                       (F.struct("reached_by", "reaches") != F.col("before")).alias("moved")))
+        changed = not labels.filter("moved").isEmpty()
+        labels = labels.drop("moved")
+    return labels
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
-    """``(member_id, component)`` for members on a cycle; component = smallest member id."""
-    ensure_checkpoint_dir(edges.sparkSession)
+    """``(member_id, component)`` for all members on a cycle and some others, which stand alone;
+    component = smallest member id."""
     spark = edges.sparkSession
     result = spark.createDataFrame([], "member_id bigint, component bigint")
-    edges = trim(edges)
+    edges = _stored(edges)
     while not edges.isEmpty():
-        vertices = edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
-        colours = _propagate_min(edges, vertices.select("v", F.col("v").alias("colour")))
-        components = _close_components(edges, colours)
-        result = _checkpoint(result.unionByName(
-            components.select(F.col("v").alias("member_id"), F.col("colour").alias("component"))
-        ))
-        remaining = colours.join(components.select("v"), "v", "left_anti")
-        edges = (
-            edges.join(remaining.withColumnRenamed("v", "src").withColumnRenamed("colour", "c1"), "src")
-            .join(remaining.withColumnRenamed("v", "dst").withColumnRenamed("colour", "c2"), "dst")
-            .filter(F.col("c1") == F.col("c2"))
-            .select("src", "dst")
-        )
-        edges = trim(edges)
+        labels = _settled_labels(edges)
+        found = F.col("reached_by") == F.col("reaches")
+        result = result.unionByName(labels.filter(found).select("member_id", F.col("reaches").alias("component")))
+        left = labels.filter(~found)
+        side = lambda end: left.select(F.col("member_id").alias(end), "reached_by", "reaches")
+        edges = _stored(edges.join(side("src"), "src").join(side("dst"), ["dst", "reached_by", "reaches"]).select("src", "dst"))
     return result
 
 

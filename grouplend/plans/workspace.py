@@ -6,8 +6,6 @@ Outputs go under a shared folder: the session's ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 CONF_KEY = "spark.checkpoint.dir"
@@ -23,17 +21,6 @@ def shared_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return configured.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Make ``DataFrame.checkpoint`` usable: reuse the configured folder, or a subfolder of the shared root."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    path = os.path.join(shared_root(spark, output_dir), "checkpoints")
-    sc.setCheckpointDir(path)
-    return path
-
-
 def job_path(spark: SparkSession, *parts: str, output_dir: str | None = None) -> str:
     return "/".join([shared_root(spark, output_dir), "grouplend", *parts])
 
