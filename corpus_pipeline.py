@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouplend.llm.line_dedup import dedup_lines
-from grouplend.llm.near_duplicates import near_duplicates
+from grouplend.llm.near_duplicates import Settings, near_duplicates
 from grouplend.llm.packing import pack_documents
 from grouplend.llm.quality_rules import judge, measure
 from grouplend.llm.secret_scan import mask_secrets
 from grouplend.llm.storage import run_folder, stored
 
+# One document stays of those that are 80 percent alike; 39 bands miss a pair at that limit with a probability of 2e-7.
+NEAR_COPIES = Settings(similarity_percent=80, bands=39)
+
 
 def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     """The columns of ``docs``, with ``n_chars`` counted anew from the changed texts."""
@@ -47,7 +50,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    groups = near_duplicates(docs, run_folder(spark, "near-duplicates"))
+    groups = near_duplicates(docs, run_folder(spark, "near-duplicates"), NEAR_COPIES)
     kept = _without(docs, groups.filter("doc_id <> component_id"))
     return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
 
