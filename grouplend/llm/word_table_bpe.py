@@ -7,9 +7,9 @@ every distinct word of the corpus once and sends the ids back, where they are
 put in place of the codes.  Decoding looks every id up in the table of token bytes.
 
 A frequent word arrives once from each chunk, so no task gets more than its
-share.  Chunk ids derive from the rows, so a recomputed task sends the same
-ones, provided that the input gives its rows in the same order again, as files
-do.  Null texts count as empty; every input row gives one output row.
+share.  Chunk ids derive from the rows and their places in the input, so equal
+chunks stay apart and a recomputed task sends the same ids, provided that the
+input gives its rows in the same order again, as files do.  Null texts count as empty; every input row gives one output row.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ def _split(batches: Iterator[pa.RecordBatch], shards: int, words_only: bool) ->
         hashes = hash_strings(words)
         shard = (hashes % np.uint64(shards)).astype(np.uint16)
         doc_id = batch.column("doc_id")
-        seed = np.concatenate([doc_id.fill_null(-1).to_numpy(), before, hashes.view(np.int64)[:1000]]).view(np.uint64)
+        seed = np.concatenate([batch.column("place").to_numpy(), before, hashes.view(np.int64)[:1000]]).view(np.uint64)
         chunk = int(mix(np.cumsum(mix(seed))[-1:]).view(np.int64)[0])
         if words_only:
             rows = [(chunk, int(s), packed(words=words.filter(pa.array(shard == s)))) for s in np.unique(shard)]
@@ -94,7 +94,7 @@ def _reassemble(table: pa.Table) -> pa.Table:
 
 def encode(docs: DataFrame, ranks: str) -> DataFrame:
     """doc_id and ``ids``: the token ids as little-endian unsigned 32-bit integers."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("place"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shards = min(size // SHARD_BYTES + 8, 60_000)
     # Splitting the texts twice costs less than moving their codes twice.
