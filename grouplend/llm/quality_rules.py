@@ -6,8 +6,13 @@ documents of a language, are that language's reference.  A document is rejected
 when it is too short or repeats itself too much, or when one of its histograms
 is too far from its language's reference by Jensen-Shannon distance.  The
 distances are only read for documents that are long enough to have a stable
-histogram, and only for languages with a list of common words; other documents
-are judged by the first two rules alone.
+histogram.
+
+Languages without a list of common words are compared by characters alone.
+Documents without a language take their smallest distance to any reference, and
+so do those of a language with too few documents for a reference.  Only where
+such a document is mostly in letters beyond ASCII is it judged by the first two
+rules alone, as scripts differ from each other more than junk does from prose.
 
 The measures are a few hundred bytes for each document, so the second step
 never touches the texts.  Null texts count as empty.  Every input row gives one
@@ -35,6 +40,8 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las un por con no una su para es al lo como más o pero",
 }
 SYMBOLS = b"#*$%&|<>"
+UNKNOWN = ""  # language of documents that name none
+MIN_DOCUMENTS = 100  # for a reference of a language without a list of common words
 
 
 @dataclass(frozen=True)
@@ -134,11 +141,13 @@ def distance(histograms: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _references(measures: DataFrame) -> dict[str, dict[str, np.ndarray]]:
-    """Both histograms of each listed language, added up over its documents."""
+    """Both histograms of each language, added up over its documents; those without a language count as one."""
     found: dict[str, dict[str, np.ndarray]] = {}
     for name in _HISTOGRAMS:
-        bins = measures.filter(F.col("lang").isin(list(COMMON_WORDS))).select("lang", F.posexplode(name))
-        for r in bins.groupBy("lang", "pos").agg(F.sum("col").alias("n")).orderBy("lang", "pos").collect():
+        bins = measures.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.posexplode(name))
+        sums = bins.groupBy("lang", "pos").agg(F.sum("col").alias("n"), F.count("*").alias("n_docs"))
+        enough = F.col("lang").isin(list(COMMON_WORDS)) | (F.col("n_docs") >= MIN_DOCUMENTS)
+        for r in sums.filter(enough).orderBy("lang", "pos").collect():
             found.setdefault(r["lang"], {}).setdefault(name, []).append(r["n"])
     return {lang: {name: np.array(n, dtype=np.float64) for name, n in both.items()} for lang, both in found.items()}
 
@@ -149,13 +158,20 @@ def judge(measures: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = np.array(batch.column("lang").to_pylist(), dtype=object)
+            lang = np.array([x or UNKNOWN for x in batch.column("lang").to_pylist()], dtype=object)
+            characters = batch.column("characters").flatten().to_numpy().reshape(len(lang), -1)
+            no_own = np.array([x == UNKNOWN or x not in references for x in lang], dtype=bool)
+            no_own &= characters[:, 6] <= characters[:, 0] + characters[:, 1]
             columns = [c for name, c in zip(batch.schema.names, batch.columns) if name not in _HISTOGRAMS]
             for name in _HISTOGRAMS:
                 counts = batch.column(name).flatten().to_numpy().reshape(len(lang), -1)
                 found = np.full(len(lang), np.nan)
-                for known, both in references.items():
-                    found[lang == known] = distance(counts[lang == known], both[name])
+                for known in references.keys() - {UNKNOWN}:
+                    if name == "characters" or known in COMMON_WORDS:
+                        found[lang == known] = distance(counts[lang == known], references[known][name])
+                others = no_own if name == "characters" else no_own & (lang == UNKNOWN)
+                for both in references.values():
+                    found[others] = np.fmin(found[others], distance(counts[others], both[name]))
                 columns.append(pa.array(found, from_pandas=True))
             yield pa.record_batch(columns, [f.split()[0] for f in _JUDGED.split(", ")])
 
