@@ -46,14 +46,17 @@ MIN_DOCUMENTS = 100  # for a reference of a language without a list of common wo
 
 @dataclass(frozen=True)
 class Limits:
-    """A histogram is only compared with its reference in texts of so many words, as shorter ones vary too much."""
+    """A histogram is only compared with its reference in texts of so many words, as shorter ones vary too much.
+
+    Common words vary more than characters, so their limit falls with length: ``max_word_distance`` has the
+    limits, each with the number of words from which it holds.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_words_for_characters: int = 50
     max_character_distance: float = 0.28
-    min_words_for_common: int = 150
-    max_word_distance: float = 0.26
+    max_word_distance: tuple[tuple[int, float], ...] = ((50, 0.32), (75, 0.30), (100, 0.28), (150, 0.26))
 
 
 def _byte_classes() -> np.ndarray:
@@ -177,9 +180,9 @@ def judge(measures: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     base_failed = (F.col("n_words") < limits.min_words) | (
         100 * F.col("n_repeat_words") > limits.max_repeat_percent * F.col("n_words"))
-    unlike = (
-        (F.col("n_words") >= limits.min_words_for_characters) & (F.col("character_distance") > limits.max_character_distance)
-        | (F.col("n_words") >= limits.min_words_for_common) & (F.col("word_distance") > limits.max_word_distance))
+    unlike = (F.col("n_words") >= limits.min_words_for_characters) & (F.col("character_distance") > limits.max_character_distance)
+    for n_words, most in limits.max_word_distance:
+        unlike |= (F.col("n_words") >= n_words) & (F.col("word_distance") > most)
     return measures.mapInArrow(compare, _JUDGED).withColumn("base_failed", base_failed).withColumn(
         "kept", ~F.col("base_failed") & ~F.coalesce(unlike, F.lit(False)))
 
