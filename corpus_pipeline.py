@@ -6,8 +6,9 @@ shared lines go, one document of each near-duplicate group stays, secrets are
 masked, and the rest is packed.  Between stages the documents are written as
 Parquet and read again, so no stage repeats an earlier one's work.
 
-Rows with a null doc_id pass every stage.  Where ``documents`` has several rows
-with one doc_id, the near-duplicate stage keeps one of them.
+Decisions are about rows, not ids: rows that share a doc_id or have none are
+judged each by its own text.  Only the count of documents that hold a line takes
+rows with one doc_id as one document, so that repeated rows don't make a line common.
 """
 
 from __future__ import annotations
@@ -36,23 +37,35 @@ def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
     return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+def _numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """The documents with a number for each row, stored so that every read finds the same ones."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    measures = stored(measure(docs), f"{run_folder(spark, 'quality')}/measures")
-    return _without(docs, judge(measures).filter("not kept"))
+    folder = run_folder(spark, "quality")
+    rows = _numbered(docs, folder)
+    measures = stored(measure(rows.withColumn("doc_id", F.col("_row"))), f"{folder}/measures")
+    rejected = judge(measures).filter("not kept").select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected, "_row", "left_anti").drop("_row")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _like(docs, dedup_lines(docs, run_folder(spark, "lines")))
+    folder = run_folder(spark, "lines")
+    rows = _numbered(docs, folder).withColumn("_doc_id", F.col("doc_id"))
+    rows = rows.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), -1 - F.col("_row")))
+    return _like(docs, dedup_lines(rows, folder).withColumn("doc_id", F.col("_doc_id")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    groups = near_duplicates(docs, run_folder(spark, "near-duplicates"), NEAR_COPIES)
-    kept = _without(docs, groups.filter("doc_id <> component_id"))
-    return kept.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    """Of each group, the row with the smallest doc_id stays."""
+    folder = run_folder(spark, "near-duplicates")
+    rows = _numbered(docs, folder)
+    groups = near_duplicates(rows.withColumn("doc_id", F.col("_row")), folder, NEAR_COPIES)
+    ids = rows.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
