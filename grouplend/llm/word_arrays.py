@@ -125,3 +125,8 @@ def hash_strings(values: pa.LargeBinaryArray) -> np.ndarray:
     bounds = np.frombuffer(values.buffers()[1], dtype=np.int64)[values.offset : values.offset + len(values) + 1]
     data = np.frombuffer(values.buffers()[2] or b"", dtype=np.uint8)[bounds[0] : bounds[-1]]
     return span_hashes(_BYTE_CODES[data], bounds[:-1] - bounds[0], bounds[1:] - bounds[0])
+
+
+def byte_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the bytes data[start:end], the same as for a word of these bytes."""
+    return span_hashes(_BYTE_CODES[data], starts, ends)
