@@ -26,8 +26,10 @@ ids and other columns play no part.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ from grouplend.llm.word_arrays import byte_span_hashes, hash_strings, mix, text_
 BREAKS = b".,;:!?\n\x0b\x0c\r"  # end a piece of text; phrases don't reach across them
 BUCKET_BITS = 1 << 15  # of one row of Spark's bitmap functions
 MOST_BUCKETS = 1 << 14  # 64 MB in all
+PARTS = 16  # in which texts are stored; at most so many shards
 BUFFERED = 4 << 20  # phrases that a task sorts and counts at a time
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ" + BREAKS, b"abcdefghijklmnopqrstuvwxyz" + b"\n" * len(BREAKS))
 
@@ -91,11 +94,15 @@ class Bitmap:
         return (self.table[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def reached(counts: DataFrame, min_count: int, buckets: int) -> Bitmap:
-    """Bitmap of the phrases that have been found often enough so far."""
+def buckets_for(size: int) -> int:
+    """Size of the bitmaps for so many bytes of text."""
+    return min(MOST_BUCKETS, 1 << max(0, (size // 16 // BUCKET_BITS).bit_length()))
+
+
+def marked(phrases: DataFrame, buckets: int) -> Bitmap:
+    """Bitmap of a table of phrases."""
     place = F.col("phrase").bitwiseAND(buckets * BUCKET_BITS - 1)
-    rows = counts.filter(F.col("n") >= min_count).groupBy(F.shiftright(place, 15).cast("int").alias("bucket")).agg(
-        F.bitmap_construct_agg(place % BUCKET_BITS).alias("bits"))
+    rows = phrases.groupBy(F.shiftright(place, 15).cast("int").alias("bucket")).agg(F.bitmap_construct_agg(place % BUCKET_BITS).alias("bits"))
     return Bitmap(buckets, {r["bucket"]: bytes(r["bits"]) for r in rows.collect()})
 
 
@@ -138,14 +145,14 @@ def scan(shard: DataFrame, now, before, longest: int) -> DataFrame:
     return shard.mapInArrow(run, "phrase long, n long")
 
 
-def count_phrases(docs: DataFrame, folder: str, settings: Settings = Settings()) -> tuple[DataFrame, Bitmap]:
-    """``phrase`` (a hash) and ``n`` of every phrase found often enough, and their bitmap.
+def count_phrases(docs: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
+    """``phrase`` (a hash) and ``n`` of every phrase found often enough.
 
-    ``docs`` has text, lang and a whole-number column shard below ``settings.shards``.
+    ``docs`` has text, lang and ``part``, a whole number below ``PARTS``.
     """
     spark, cycle = docs.sparkSession, settings.shards
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    buckets = min(MOST_BUCKETS, 1 << max(0, (size // 16 // BUCKET_BITS).bit_length()))
+    buckets = buckets_for(size)
     counts = spark.createDataFrame([], "phrase long, n long, since int")
     bitmaps, step = [spark.sparkContext.broadcast(Bitmap(buckets, {}))], 0
     while step < cycle or not all(np.array_equal(bitmaps[-1].value.table, b.value.table) for b in bitmaps[-1 - cycle : -1]):
@@ -154,44 +161,57 @@ def count_phrases(docs: DataFrame, folder: str, settings: Settings = Settings())
             bitmaps.append(bitmaps[step])
             step += 1
             continue
-        new = scan(docs.filter(F.col("shard") == step % cycle), bitmaps[step], before, settings.longest)
+        new = scan(docs.filter(F.col("part") % cycle == step % cycle), bitmaps[step], before, settings.longest)
         merged = counts.union(new.withColumn("since", F.lit(step))).groupBy("phrase").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         # A phrase is complete one circle after its first scan, and then stays only if it is frequent.
         open_or_frequent = (F.col("n") >= settings.min_count) | (F.col("since") > step + 1 - cycle)
         counts = stored(merged.filter(open_or_frequent), f"{folder}/counts-{step}")
-        bitmaps.append(spark.sparkContext.broadcast(reached(counts, settings.min_count, buckets)))
+        bitmaps.append(spark.sparkContext.broadcast(marked(counts.filter(F.col("n") >= settings.min_count), buckets)))
         step += 1
-    return counts.filter(F.col("n") >= settings.min_count).select("phrase", "n"), bitmaps[-1].value
+    return counts.filter(F.col("n") >= settings.min_count).select("phrase", "n")
 
 
-def spell(docs: DataFrame, frequent: Bitmap, longest: int) -> DataFrame:
-    """Words of each phrase in the bitmap (and some others), and the number of words ``n`` of each language (phrase null)."""
-    spark = docs.sparkSession
-    marked = spark.sparkContext.broadcast(frequent)
+def _spelled(docs: DataFrame, wanted: Bitmap, longest: int) -> DataFrame:
+    """Words of the phrases in the bitmap (and some others), and rows without a phrase for the words ``n`` of each language."""
+    marked = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def run(batches):
-        seen: set[int] = set()  # no more than one task's share of the texts holds
+        seen: set[int] = set()
         for batch, texts in text_batches(batches):
             pieces, names = Pieces(texts, _languages(batch)), batch.column("lang").to_pylist()
-            rows, shorter = [], None
+            rows, n_words = [], Counter()
             for k, hashes, whole in pieces.phrases(longest):
-                held = np.flatnonzero(whole & marked.value.holds(hashes) & (True if k == 1 else shorter[:-1] & shorter[1:]))
-                shorter = np.zeros(len(hashes), dtype=bool)
-                shorter[held] = True
+                held = np.flatnonzero(whole & marked.value.holds(hashes))
                 for phrase, at in dict(zip(hashes[held].view(np.int64).tolist(), held.tolist())).items():
                     if phrase not in seen:
                         seen.add(phrase)
                         words = pieces.data[pieces.starts[at] : pieces.ends[at + k - 1]].tobytes().replace(b"\t", b" ").split(b" ")
                         rows.append((phrase, names[pieces.text[at]], b" ".join(filter(None, words)), None))
-            n_words = np.bincount(pieces.text, minlength=len(texts))
-            rows += [(None, name, None, int(n)) for name, n in zip(names, n_words)]
-            phrase, lang, text, n = zip(*rows)
+            for name, n in zip(names, np.bincount(pieces.text, minlength=len(texts)).tolist()):
+                n_words[name] += n
+            phrase, lang, text, n = zip(*rows, *((None, name, None, n) for name, n in n_words.items()))
             yield pa.record_batch([pa.array(phrase, pa.int64()), pa.array(lang, pa.string()), pa.array(text, pa.binary()).cast(pa.string()),
                                    pa.array(n, pa.int64())], ["phrase", "lang", "text", "n"])
 
     return docs.mapInArrow(run, "phrase long, lang string, text string, n long")
 
 
+def spell(docs: DataFrame, counts: DataFrame, folder: str, longest: int) -> tuple[DataFrame, DataFrame]:
+    """Words and language of every phrase in ``counts``, and the number of words of each language.
+
+    A frequent phrase stands in many places.  Reading a small part of the texts first spells most of
+    them, and each larger part is only asked for the rest, so few are spelled twice.
+    """
+    size, missing, found = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0], counts.select("phrase"), []
+    for number, end in enumerate([1, 2, 4, 8, PARTS]):
+        part = docs.filter((F.col("part") >= end // 2) & (F.col("part") < end))
+        found.append(stored(_spelled(part, marked(missing, buckets_for(size)), longest), f"{folder}/spelled-{number}"))
+        missing = stored(missing.join(found[-1].select("phrase"), "phrase", "left_anti"), f"{folder}/missing-{number}")
+    found = reduce(DataFrame.union, found)
+    names = counts.join(found.select("phrase", "lang", "text").distinct(), "phrase")
+    return names, found.filter("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
+
+
 def score(phrases: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Phrases (lang, phrase, a) of two words and more that no longer one covers, by how closely their parts belong together.
 
@@ -220,16 +240,13 @@ def score(phrases: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 def collocations(docs: DataFrame, folder: str, settings: Settings = Settings()) -> DataFrame:
     """The best phrases of each language with their counts, score, rank, and the language's number of words ``n``."""
-    shard = F.monotonically_increasing_id() % settings.shards
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard.cast("int").alias("shard"))
-    texts.write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/texts")
+    part = F.monotonically_increasing_id() % PARTS
+    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", part.cast("int").alias("part"))
+    texts.write.partitionBy("part").option("compression", "zstd").parquet(f"{folder}/texts")
     texts = docs.sparkSession.read.schema(texts.schema).parquet(f"{folder}/texts")
 
-    counts, bitmap = count_phrases(texts, folder, settings)
-    spelled = stored(spell(texts.select("lang", "text"), bitmap, settings.longest), f"{folder}/spelled")
-    totals = spelled.filter("phrase is null").groupBy("lang").agg(F.sum("n").alias("n"))
-    names = spelled.filter("phrase is not null").select("phrase", "lang", "text").distinct()
-    phrases = stored(counts.join(names, "phrase").select("lang", F.col("text").alias("phrase"), F.col("n").alias("a")), f"{folder}/phrases")
+    names, totals = spell(texts, count_phrases(texts, folder, settings), folder, settings.longest)
+    phrases = stored(names.select("lang", F.col("text").alias("phrase"), F.col("n").alias("a")), f"{folder}/phrases")
 
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = score(phrases, settings).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= settings.most_phrases)

@@ -58,14 +58,14 @@ def test_phrases_equal_counting_them_all(spark, settings):
 
 
 def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
-    reached = phrases.reached
+    marked = phrases.marked
 
     def crowded(*args):
-        bitmap = reached(*args)
+        bitmap = marked(*args)
         bitmap.table = bitmap.table | 0b01110111
         return bitmap
 
-    monkeypatch.setattr(phrases, "reached", crowded)
+    monkeypatch.setattr(phrases, "marked", crowded)
     rows, settings = made_up_rows()[:150], phrases.Settings(min_count=5)
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(2)
     assert sorted(map(tuple, phrases.collocations(docs, run_folder(spark, "test"), settings).collect())) == brute_force(rows, settings)
