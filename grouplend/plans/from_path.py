@@ -17,12 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from grouplend.operators import branch as branch_ops
 from grouplend.operators import evaluation as ev
 from grouplend.operators import group as group_ops
+from grouplend.operators import guarantee_network
 from grouplend.operators import guarantor as guarantor_ops
 from grouplend.operators import history as history_ops
 from grouplend.operators import kyc as kyc_ops
 from grouplend.operators import labels as label_ops
 from grouplend.operators import member as member_ops
 from grouplend.operators import models as mdl
+from grouplend.operators import portfolio as portfolio_ops
 from grouplend.operators import product as product_ops
 from grouplend.operators import profiling as prof
 from grouplend.operators import rings as ring_ops
@@ -110,6 +112,19 @@ def fpd_distribution(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return label_ops.fpd_distribution(_labels(spark, source_dir, as_of))
 
 
+def default_survival_curve(spark, source_dir, as_of=DEFAULT_AS_OF, grace_days=label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
+    t = _t(spark, source_dir)
+    return portfolio_ops.default_survival_curve(t["loan_installments"], t["loan_accounts"], as_of, grace_days)
+
+
+def ageing_roll_rates(spark, source_dir, horizon=4) -> DataFrame:
+    return portfolio_ops.ageing_roll_rates(_t(spark, source_dir)["loan_ageing_snapshot"], horizon)
+
+
+def peak_exposure(spark, source_dir) -> DataFrame:
+    return portfolio_ops.peak_exposure(_t(spark, source_dir)["loan_accounts"])
+
+
 def sample_by_class(spark, source_dir, as_of=DEFAULT_AS_OF, seed: int = 42) -> DataFrame:
     labels = _labels(spark, source_dir, as_of).select("installment_id", "fpd")
     return sampling_ops.sample_by_class(labels, "fpd", "installment_id", seed=seed)
@@ -562,6 +577,18 @@ def streaming_member_savings_totals(spark, source_dir) -> DataFrame:
     )
 
 
+# ---- the network of guarantees
+
+def guarantee_cores(spark, source_dir, min_links=4) -> DataFrame:
+    t = _t(spark, source_dir)
+    return guarantee_network.guarantee_cores(t["loan_guarantors"], t["loan_accounts"], min_links)
+
+
+def guarantee_risk_spread(spark, source_dir, as_of=DEFAULT_AS_OF, pass_on=0.85) -> DataFrame:
+    t = _t(spark, source_dir)
+    return guarantee_network.guarantee_risk_spread(t["loan_guarantors"], t["loan_accounts"], _spine(spark, source_dir, as_of), pass_on)
+
+
 # ---- evaluation over a score table written by score_models
 
 def model_leaderboard(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
