@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import json
+import re
 from array import array
 from collections.abc import Callable
 
@@ -20,6 +21,8 @@ import pyarrow as pa
 from grouplend.llm.word_arrays import IS_SPACE
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = 10_000  # white-space characters in a row
+_BLANKS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANKS)  # as the pattern's \s
 MOST_CACHED = 400_000
 ENCODE_BYTES = 8 << 20  # of text at a time; longer batches repeat more words
 
@@ -99,6 +102,23 @@ def rank_vocabulary(path: str) -> "tiktoken.Encoding":
     return _encoders[path]
 
 
+def encode_text(vocabulary: "tiktoken.Encoding", text: str) -> list[int]:
+    """Ids of a text under a byte-level vocabulary.
+
+    The split expression overflows on about a million blanks in a row.  It takes such a run, but
+    for the blank in front of what follows, as one word; so long runs are cut out and encoded as that.
+    """
+    if len(text) < LONG_BLANKS:
+        return vocabulary.encode_ordinary(text)
+    ids, at = [], 0
+    for run in _BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += vocabulary.encode_ordinary(text[at : run.start()])
+        ids += vocabulary._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + vocabulary.encode_ordinary(text[at:])
+
+
 def word_end_encoder(path: str) -> PieceEncoder:
     """For a lower-casing vocabulary whose last token of every word ends in ``</w>``."""
     if path not in _encoders:

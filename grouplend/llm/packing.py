@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grouplend.llm.encoding import rank_vocabulary
+from grouplend.llm.encoding import encode_text, rank_vocabulary
 from grouplend.llm.storage import run_folder, stored
 from grouplend.llm.word_arrays import text_batches
 
@@ -56,7 +56,7 @@ def token_pieces(docs: DataFrame, ranks: str, capacity: Capacity = Capacity()) -
         for batch, texts in text_batches(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
-                ids = vocabulary.encode_ordinary(text.decode("utf-8", "replace"))
+                ids = encode_text(vocabulary, text.decode("utf-8", "replace"))
                 n = len(ids)
                 own = np.array(array("I", [*ids, END]), dtype="<u4")
                 bounds = [0, *range((n + 1) % most or most, n + 2, most)]

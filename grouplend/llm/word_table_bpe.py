@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grouplend.llm.blobs import from_planes, in_planes, packed, unpacked
-from grouplend.llm.encoding import rank_vocabulary, split_pieces, spread
+from grouplend.llm.encoding import encode_text, rank_vocabulary, split_pieces, spread
 from grouplend.llm.word_arrays import hash_strings, mix, text_batches
 
 SHARD_BYTES = 16 << 20  # of text for each task that encodes words
@@ -62,7 +62,7 @@ def _encode(table: pa.Table, ranks: str) -> pa.Table:
     lists = [unpacked(x)["words"] for x in table["payload"].to_pylist()]
     coded = pa.concat_arrays(lists).dictionary_encode()
     vocabulary = rank_vocabulary(ranks)
-    ids = [vocabulary.encode_ordinary(w.decode("utf-8", "replace")) for w in coded.dictionary.to_pylist()]
+    ids = [encode_text(vocabulary, w.decode("utf-8", "replace")) for w in coded.dictionary.to_pylist()]
     first = np.cumsum([0, *map(len, ids)])
     flat = np.fromiter((i for x in ids for i in x), dtype=np.uint32, count=first[-1])
     code, at, rows = coded.indices.to_numpy(), 0, []
