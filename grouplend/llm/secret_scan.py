@@ -45,9 +45,11 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
-# Published prefixes of further credentials.
+# Published prefixes of further credentials.  A private key reaches to its END line; one that breaks off ends
+# with its lines of base64, whose line breaks may be written as \n.
 PREFIX_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+         r"(?:(?:(?!-----)[\s\S])*-----END [A-Z ]*PRIVATE KEY-----|(?:(?:\s|\\[nr])+[A-Za-z0-9+/]{20,}={0,2})*(?:(?:\s|\\[nr])+[A-Za-z0-9+/]+={1,2})?)"),
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
@@ -186,7 +188,8 @@ def mask_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, mask: str = "[r
             place = batch.schema.get_field_index("text")
             yield batch.set_column(place, batch.schema.field(place), pa.array(new, batch.schema.field(place).type))
 
-    return docs.mapInArrow(rewrite, docs.schema)
+    plain = docs.toDF(*[c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)])  # names with dots don't get through
+    return plain.mapInArrow(rewrite, plain.schema).toDF(*docs.columns)
 
 
 def secret_report(spark: SparkSession, source_dir: str) -> DataFrame:
