@@ -14,11 +14,13 @@ the exact table; beyond that size every line takes part in the join.  The
 result is the same.
 
 Null texts count as one empty line.  Rows with a null doc_id keep their lines
-and don't count as holders; rows with the same doc_id lose the same lines.
+and don't count as holders; rows with the same doc_id count as one document and lose the same lines.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -64,7 +66,7 @@ def delete_documents(index: DataFrame, docs: DataFrame) -> DataFrame:
 
 def references(index: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """Frequent lines: key, number of documents that hold it, and the one that keeps it."""
-    counted = index.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last_doc"))
+    counted = index.groupBy("key").agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("last_doc"))
     return counted.filter(F.col("n_docs") >= min_documents)
 
 
@@ -125,17 +127,17 @@ def _maybe_frequent(index: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def drop_lines(docs: DataFrame, index: DataFrame, frequent: DataFrame, filters: DataFrame) -> DataFrame:
-    """The documents, all columns unchanged but ``text``, with ``n_lines`` (before) and ``n_dropped``."""
+    """The documents, all columns unchanged but ``text``, with ``n_lines`` (before) and ``n_dropped``, which replace columns of these names."""
+    own_name = uuid.uuid4().hex  # helper columns that no column of the documents can clash with
+    lost_from, keys, lines, kept = (f"{name}_{own_name}" for name in ("lost_from", "keys", "lines", "kept"))
     lost = _maybe_frequent(index, filters).join(frequent, "key").filter("doc_id <> last_doc")
-    lost = lost.groupBy(F.col("doc_id").alias("_lost_from")).agg(F.collect_set("key").alias("_lost"))
-    held = lambda line: F.coalesce(F.array_contains(F.col("_lost"), _key(line)), F.lit(False))
-    joined = docs.join(lost, F.col("doc_id").cast("long") == F.col("_lost_from"), "left")
-    lines = joined.withColumn("_lines", _lines(F.col("text"))).withColumn(
-        "_kept", F.when(F.col("_lost").isNull(), F.col("_lines")).otherwise(F.filter("_lines", lambda x: ~held(x))))
-    text = F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
+    lost = lost.groupBy(F.col("doc_id").alias(lost_from)).agg(F.collect_set("key").alias(keys))
+    held = lambda line: F.coalesce(F.array_contains(F.col(keys), _key(line)), F.lit(False))
+    joined = docs.join(lost, F.col("doc_id").cast("long") == F.col(lost_from), "left").withColumn(lines, _lines(F.col("text")))
+    joined = joined.withColumn(kept, F.when(F.col(keys).isNull(), F.col(lines)).otherwise(F.filter(lines, lambda x: ~held(x))))
+    text = F.when(F.col(keys).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     own = [F.col(f"`{c}`") if c != "text" else text.alias("text") for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return lines.select(*own, F.size("_lines").cast("long").alias("n_lines"),
-                        (F.size("_lines") - F.size("_kept")).cast("long").alias("n_dropped"))
+    return joined.select(*own, F.size(lines).cast("long").alias("n_lines"), (F.size(lines) - F.size(kept)).cast("long").alias("n_dropped"))
 
 
 def dedup_lines(docs: DataFrame, folder: str) -> DataFrame:
