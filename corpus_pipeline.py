@@ -25,51 +25,60 @@ from grouplend.llm.quality_rules import judge, measure
 from grouplend.llm.secret_scan import mask_secrets
 from grouplend.llm.storage import run_folder, stored
 
+USED = ["doc_id", "text", "lang"]  # what the stages read of a document
 # One document stays of those that are 80 percent alike; 39 bands miss a pair at that limit with a probability of 2e-7.
 NEAR_COPIES = Settings(similarity_percent=80, bands=39)
 
 
-def _like(docs: DataFrame, changed: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with ``n_chars`` counted anew from the changed texts."""
-    if "n_chars" in docs.columns:
-        kind = docs.schema["n_chars"].dataType
-        changed = changed.withColumn("n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast(kind))
-    return changed.select(*[F.col(f"`{c}`") for c in docs.columns])
+def _numbered(docs: DataFrame, folder: str) -> DataFrame:
+    """row (a number), doc_id, text, lang and ``others``, the remaining columns in one, so that no name can clash.
 
+    The rows are stored, so every read finds the same numbers.
+    """
+    others = F.struct(F.lit(True), *[F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(docs.columns) if c not in USED])
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), *USED, others.alias("others")), f"{folder}/rows")
 
-def _numbered(docs: DataFrame, folder: str) -> DataFrame:
-    """The documents with a number for each row, stored so that every read finds the same ones."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), f"{folder}/rows")
+
+def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from numbered rows, with ``n_chars`` counted anew."""
+    columns = [F.col(c) if c in USED else F.col(f"others.column_{i}").alias(c) for i, c in enumerate(docs.columns)]
+    return _counted(docs, rows.select(*columns))
+
+
+def _counted(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return changed
+    return changed.withColumn("n_chars", F.coalesce(F.char_length("text"), F.lit(0)).cast(docs.schema["n_chars"].dataType))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "quality")
     rows = _numbered(docs, folder)
-    measures = stored(measure(rows.withColumn("doc_id", F.col("_row"))), f"{folder}/measures")
-    rejected = judge(measures).filter("not kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(rejected, "_row", "left_anti").drop("_row")
+    measures = stored(measure(rows.select(F.col("row").alias("doc_id"), "text", "lang")), f"{folder}/measures")
+    rejected = judge(measures).filter("not kept").select(F.col("doc_id").alias("row"))
+    return _like(docs, rows.join(rejected, "row", "left_anti"))
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     folder = run_folder(spark, "lines")
-    rows = _numbered(docs, folder).withColumn("_doc_id", F.col("doc_id"))
-    rows = rows.withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), -1 - F.col("_row")))
-    return _like(docs, dedup_lines(rows, folder).withColumn("doc_id", F.col("_doc_id")))
+    rows = _numbered(docs, folder).withColumnRenamed("doc_id", "own_id")
+    rows = rows.withColumn("doc_id", F.coalesce(F.col("own_id").cast("long"), -1 - F.col("row")))
+    return _like(docs, dedup_lines(rows, folder).drop("doc_id").withColumnRenamed("own_id", "doc_id"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group, the row with the smallest doc_id stays."""
     folder = run_folder(spark, "near-duplicates")
     rows = _numbered(docs, folder)
-    groups = near_duplicates(rows.withColumn("doc_id", F.col("_row")), folder, NEAR_COPIES)
-    ids = rows.select("_row", F.col("doc_id").isNull().alias("no_id"), "doc_id")
-    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
-    kept = members.groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "_row")).alias("first")).select("first._row")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"), folder, NEAR_COPIES)
+    ids = rows.select("row", F.col("doc_id").isNull().alias("no_id"), "doc_id")
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+    kept = members.groupBy("component_id").agg(F.min(F.struct("no_id", "doc_id", "row")).alias("first")).select("first.row")
+    return _like(docs, rows.join(kept, "row", "left_semi"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _like(docs, mask_secrets(docs))
+    return _counted(docs, mask_secrets(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
