@@ -15,7 +15,10 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex}"
 
 
-def stored(df: DataFrame, path: str) -> DataFrame:
-    """Write a table and continue from it: later steps neither recompute it nor depend on lost executors."""
-    df.write.option("compression", "zstd").parquet(path)
+def stored(df: DataFrame, path: str, level: int = 3) -> DataFrame:
+    """Write a table and continue from it: later steps neither recompute it nor depend on lost executors.
+
+    ``level`` is that of the compression; higher ones save space in copies of whole texts.
+    """
+    df.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", str(level)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
