@@ -36,7 +36,7 @@ def _numbered(docs: DataFrame, folder: str) -> DataFrame:
     The rows are stored, so every read finds the same numbers.
     """
     others = F.struct(F.lit(True), *[F.col(f"`{c}`").alias(f"column_{i}") for i, c in enumerate(docs.columns) if c not in USED])
-    return stored(docs.select(F.monotonically_increasing_id().alias("row"), *USED, others.alias("others")), f"{folder}/rows")
+    return stored(docs.select(F.monotonically_increasing_id().alias("row"), *USED, others.alias("others")), f"{folder}/rows", level=6)
 
 
 def _like(docs: DataFrame, rows: DataFrame) -> DataFrame:
