@@ -14,7 +14,7 @@ MODULES = [
     "grouplend.operators.savings", "grouplend.operators.group", "grouplend.operators.kyc",
     "grouplend.operators.guarantor", "grouplend.operators.branch", "grouplend.operators.history",
     "grouplend.operators.rings", "grouplend.operators.references", "grouplend.operators.point_in_time",
-    "grouplend.operators.portfolio", "grouplend.plans.jobs",
+    "grouplend.operators.portfolio", "grouplend.plans.jobs", "grouplend.streaming.alerts",
 ]
 
 

@@ -75,3 +75,5 @@ FROM loan_accounts GROUP BY branch_id"""
 BRANCH_AVG_REPAYMENT_RATE_SQL = f"""WITH {LOAN_ONTIME_RATE_CTE}
 SELECT a.branch_id, avg(r.loan_ontime_rate) AS branch_avg_repayment_rate
 FROM loan_rates r JOIN loan_accounts a ON a.id = r.loan_id GROUP BY a.branch_id"""
+BRANCH_TYPE_SQL = """SELECT a.id AS loan_id, a.branch_id, b.branch_type
+FROM loan_accounts a LEFT JOIN branches b ON b.id = a.branch_id"""

@@ -8,6 +8,8 @@ small however large the portfolio is.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from grouplend.operators.labels import DEFAULT_GRACE_DAYS
 OVERDUE_CLASSES = ["0_30", "31_60", "61_90", "91_180", "181_365", "365_plus"]
 CLASSES = ["current", *OVERDUE_CLASSES]
 GONE = "gone"
+TIE = 1e-6  # of two costs
 
 
 def default_survival_curve(installments: DataFrame, loans: DataFrame, as_of, grace_days: int = DEFAULT_GRACE_DAYS) -> DataFrame:
@@ -88,6 +91,52 @@ def peak_exposure(loans: DataFrame) -> DataFrame:
         "member_id", (-F.col("best.negative")).cast("double").alias("peak_amount"), F.col("best.at").alias("peak_at"), "best.open_loans")
 
 
+def cut_into_periods(labelled: np.ndarray, defaults: np.ndarray, penalty: float) -> list[int]:
+    """First months of the periods that describe a series of default rates best.
+
+    A period costs twice the negative log-likelihood of its own rate, and each one after the first ``penalty`` more.
+    Totals within ``TIE`` of the lowest are equal; then fewer periods win, and then the earlier next start.
+    """
+    months = len(labelled)
+    n, d = (np.concatenate([[0], np.cumsum(x)]).astype(float) for x in (labelled, defaults))
+    rows, bad = n[None, :] - n[:, None], d[None, :] - d[:, None]
+    share = lambda part: np.where(part > 0, part * np.log(np.maximum(part, 1) / np.maximum(rows, 1)), 0.0)
+    cost = np.where(np.tri(months + 1, dtype=bool), np.inf, -2 * (share(bad) + share(rows - bad)))  # from one month up to another
+
+    rest = [cost[:, -1]]  # lowest cost from each month to the end, in 1, 2, ... periods
+    while len(rest) < months and penalty * len(rest) <= rest[0][0] + TIE:
+        rest.append((cost + rest[-1][None, :]).min(axis=1))
+    totals = np.array([r[0] + penalty * k for k, r in enumerate(rest)])
+    periods = int(np.argmax(totals <= totals.min() + TIE))
+    starts, spent, most = [0], penalty * periods, totals.min() + TIE
+    for left in reversed(range(periods)):
+        then = int(np.argmax(spent + cost[starts[-1]] + rest[left] <= most))
+        spent += cost[starts[-1], then]
+        starts.append(then)
+    return starts
+
+
+def default_rate_breaks(spine: DataFrame, penalty: float = 6.0) -> DataFrame:
+    """Periods of months of disbursal in which a branch's first-payment default rate stayed at one level.
+
+    A branch comes to its task as one row a month, however many loans it has.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.unix_micros("disbursed_at") / 86_400_000_000).cast("int")), "month")
+    months = spine.filter("disbursed_at is not null").groupBy("branch_id", month.alias("month")).agg(
+        F.count("*").alias("labelled"), F.sum("fpd").alias("defaults"))
+
+    def cut(branch: pd.DataFrame) -> pd.DataFrame:
+        branch = branch.sort_values("month", ignore_index=True)
+        starts = cut_into_periods(branch["labelled"].to_numpy(), branch["defaults"].to_numpy(), penalty)
+        period = np.searchsorted(starts, np.arange(len(branch)), side="right")
+        found = branch.groupby(period).agg(branch_id=("branch_id", "first"), first_month=("month", "first"), last_month=("month", "last"),
+                                           labelled=("labelled", "sum"), defaults=("defaults", "sum"))
+        return found.assign(default_rate=found["defaults"] / found["labelled"])
+
+    return months.groupBy("branch_id").applyInPandas(
+        cut, "branch_id bigint, first_month date, last_month date, labelled bigint, defaults bigint, default_rate double")
+
+
 # ---- equivalent SQL (DuckDB, as-of 2025-09-01 00:00 UTC, grace 5 days, horizon 4)
 
 DEFAULT_SURVIVAL_CURVE_SQL = f"""WITH due AS (

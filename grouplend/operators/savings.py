@@ -220,3 +220,5 @@ SELECT p.member_id,
             THEN greatest(s.savings_tenure_months - p.active_months, 0) END
          AS inactive_savings_months
 FROM per_member p LEFT JOIN summary s ON s.member_id = p.member_id"""
+PENALTY_COUNT_SQL = """SELECT member_id, count(*) AS penalty_count
+FROM penalty_applied WHERE member_id IS NOT NULL GROUP BY member_id"""

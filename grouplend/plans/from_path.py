@@ -35,6 +35,7 @@ from grouplend.plans import backtests, jobs, monitoring, training
 from grouplend.plans.feature_matrix import feature_matrix
 from grouplend.plans.workspace import as_of_tag, job_path
 from grouplend.sources.tables import Tables
+from grouplend.streaming import alerts as alert_stream
 from grouplend.streaming import labels as label_stream
 from grouplend.streaming import savings_totals as savings_stream
 
@@ -121,6 +122,10 @@ def ageing_roll_rates(spark, source_dir, horizon=4) -> DataFrame:
     return portfolio_ops.ageing_roll_rates(_t(spark, source_dir)["loan_ageing_snapshot"], horizon)
 
 
+def default_rate_breaks(spark, source_dir, as_of=DEFAULT_AS_OF, penalty=6.0) -> DataFrame:
+    return portfolio_ops.default_rate_breaks(_spine(spark, source_dir, as_of), penalty)
+
+
 def peak_exposure(spark, source_dir) -> DataFrame:
     return portfolio_ops.peak_exposure(_t(spark, source_dir)["loan_accounts"])
 
@@ -570,6 +575,11 @@ def streaming_fpd_labels(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return label_stream.streaming_fpd_labels(spark, source_dir, f"{root}/table", f"{root}/checkpoint", as_of)
 
 
+def missed_payment_alerts(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    folder = f"{_job_root(spark, source_dir)}/missed_payments/{as_of_tag(as_of)}"
+    return alert_stream.missed_payment_alerts(spark, source_dir, _t(spark, source_dir)["loan_accounts"], folder, as_of)
+
+
 def streaming_member_savings_totals(spark, source_dir) -> DataFrame:
     root = f"{_job_root(spark, source_dir)}/stream_savings_totals"
     return savings_stream.streaming_member_savings_totals(

@@ -1,5 +1,10 @@
 """Survival, roll rates and peak exposure on small hand-built rows (made up for the test)."""
 
+import itertools
+import math
+import random
+
+import numpy as np
 import pytest
 
 from grouplend.operators import portfolio
@@ -56,3 +61,35 @@ def test_peak_exposure_ties_and_replacements(spark):
         loan(3, 5.0, "2024-01-01", "2024-01-01"), loan(4, 5.0, None), loan(5, None, "2024-01-01", status=None)])), "member_id")
     assert {k: (v["peak_amount"], v["peak_at"].isoformat(), v["open_loans"]) for k, v in got.items()} == {
         1: (100.0, "2024-01-01T00:00:00", 1), 2: (30.3, "2024-01-01T00:00:00", 2), 5: (0.0, "2024-01-01T00:00:00", 1)}
+
+
+def cheapest_periods(labelled, defaults, penalty):
+    """By trying every way to cut the months."""
+    def cost(a, b):
+        n, d = sum(labelled[a:b]), sum(defaults[a:b])
+        return -2 * sum(x * math.log(x / n) for x in (d, n - d) if x)
+
+    ways = []
+    for k in range(len(labelled)):
+        for cuts in itertools.combinations(range(1, len(labelled)), k):
+            starts = [0, *cuts]
+            ways.append((sum(map(cost, starts, [*cuts, len(labelled)])) + penalty * k, k, starts))
+    lowest = min(ways)[0]
+    return min(w[1:] for w in ways if w[0] <= lowest + 1e-6)[1]
+
+
+def test_periods_equal_trying_every_cut():
+    rng = random.Random(8)
+    for trial in range(150):
+        labelled = [rng.choice([1, 2, 10, 40]) for _ in range(rng.randrange(1, 9))]
+        defaults = [rng.choice([0, n, n // 2, rng.randrange(n + 1)]) for n in labelled]
+        penalty = rng.choice([0.0, 1.0, 6.0])
+        assert portfolio.cut_into_periods(np.array(labelled), np.array(defaults), penalty) == cheapest_periods(labelled, defaults, penalty)
+
+
+def test_breaks_of_branches(spark):
+    rows = [(b, ts(f"2024-{m:02d}-01 00:00"), int(i < (16 if b == 1 and m > 6 else 2))) for b in (1, 2, None) for m in (1, 2, 3, 5, 7, 8, 9) for i in range(20)]
+    spine = spark.createDataFrame([*rows, (1, None, 1)], "branch_id long, disbursed_at timestamp, fpd int")
+    got = sorted((tuple(map(str, r)) for r in portfolio.default_rate_breaks(spine).collect()))
+    assert got == [("1", "2024-01-01", "2024-05-01", "80", "8", "0.1"), ("1", "2024-07-01", "2024-09-01", "60", "48", "0.8"),
+                   ("2", "2024-01-01", "2024-09-01", "140", "14", "0.1"), ("None", "2024-01-01", "2024-09-01", "140", "14", "0.1")]
