@@ -248,3 +248,12 @@ def feature_matrix(t: Tables, as_of, grace_days: int = label_ops.DEFAULT_GRACE_D
         for c in names
     ]
     return joined.select("installment_id", "fpd", *cols)
+
+
+def ageing_columns(t: Tables, as_of, grace_days: int = label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
+    """The matrix's columns on the member's worst ageing values alone, without building the others."""
+    labels = label_ops.fpd_label(t["loan_installments"], as_of, grace_days).select("installment_id", "loan_id", "fpd")
+    borrowers = t["loan_accounts"].select(F.col("id").alias("loan_id"), "member_id")
+    known = t["members"].select(F.col("id").alias("member_id"))
+    ageing = history_ops.member_ageing(t["loan_ageing_snapshot"]).join(known, "member_id", "left_semi")
+    return labels.join(borrowers, "loan_id", "left").join(ageing, "member_id", "left").drop("loan_id", "member_id")

@@ -32,7 +32,7 @@ from grouplend.operators import sampling as sampling_ops
 from grouplend.operators import savings as savings_ops
 from grouplend.operators.point_in_time import POINT_IN_TIME_COLUMNS
 from grouplend.plans import backtests, jobs, monitoring, training
-from grouplend.plans.feature_matrix import feature_matrix
+from grouplend.plans.feature_matrix import ageing_columns, feature_matrix
 from grouplend.plans.workspace import as_of_tag, job_path
 from grouplend.sources.tables import Tables
 from grouplend.streaming import alerts as alert_stream
@@ -395,15 +395,15 @@ def fpd_feature_matrix(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def null_profile(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.null_profile(_stored_matrix(spark, source_dir, as_of))
+    return prof.null_profile(_matrix(spark, source_dir, as_of))
 
 
 def std_report(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.std_report(_stored_matrix(spark, source_dir, as_of))
+    return prof.std_report(_matrix(spark, source_dir, as_of))
 
 
 def std_bands(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.std_bands(_stored_matrix(spark, source_dir, as_of))
+    return prof.std_bands(_matrix(spark, source_dir, as_of))
 
 
 def std_summary(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -411,11 +411,11 @@ def std_summary(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def categorical_profile(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.categorical_profile(_stored_matrix(spark, source_dir, as_of))
+    return prof.categorical_profile(_matrix(spark, source_dir, as_of))
 
 
 def approx_feature_quantiles(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return prof.approx_feature_quantiles(_stored_matrix(spark, source_dir, as_of))
+    return prof.approx_feature_quantiles(_matrix(spark, source_dir, as_of))
 
 
 def approx_distinct_profile(spark, source_dir) -> DataFrame:
@@ -442,7 +442,7 @@ def one_hot_encode(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def fill_zero(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return training.fill_zero(_stored_matrix(spark, source_dir, as_of))
+    return training.fill_zero(ageing_columns(_t(spark, source_dir), as_of))
 
 
 def impute_median(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:

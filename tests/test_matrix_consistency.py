@@ -65,3 +65,10 @@ def test_matrix_column_equals_standalone_query(spark, sf01, joined, feature):
         same = same | (F.abs(F.col("got") - F.col("want")) <= F.lit(1e-12) * F.greatest(F.lit(1.0), F.abs(F.col("want"))))
     mismatched = both.filter(~F.coalesce(same, F.lit(False)))
     assert mismatched.count() == 0, mismatched.limit(5).collect()
+
+
+def test_zero_filled_columns_equal_the_matrix(spark, sf01, joined):
+    filled = from_path.fill_zero(spark, sf01, AS_OF)
+    names = filled.columns[1:]
+    whole = joined.select("installment_id", *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in names])
+    assert filled.count() == whole.count() and filled.exceptAll(whole).count() == 0
