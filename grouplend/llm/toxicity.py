@@ -1,6 +1,6 @@
 """Toxicity score from character n-grams weighted by naive Bayes.
 
-A text's features are the n-grams of its lower-cased bytes, hashed into
+A text's features are the n-grams of its lower-cased characters, hashed into
 buckets.  Over labelled texts, each bucket's log-count ratio says how much more
 often toxic texts hold it than others.  Buckets with a clear ratio become the
 features of a logistic regression, each scaled by its ratio.
@@ -30,8 +30,9 @@ from grouplend.llm.storage import run_folder, stored
 from grouplend.llm.word_arrays import mix, text_batches
 
 SLICES = 32
-BLOCK_BYTES = 1 << 18  # of text whose n-grams are in memory at once, however long a text is
+BLOCK_CHARACTERS = 1 << 18  # of text whose n-grams are in memory at once, however long a text is
 BATCH_BYTES = 1 << 20
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, near 2**64 divided by the golden ratio
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,13 @@ class Settings:
     ``toxic_weight``: how much more a toxic text counts in the fit, as they are rare.
     """
 
-    sizes: tuple[int, ...] = (7,)
+    sizes: tuple[int, ...] = (6,)
     buckets: int = 1 << 20
     max_documents: int = 20_000
     min_texts: int = 5
     min_ratio: float = 1.0
-    penalty: float = 0.003
-    toxic_weight: float = 6.0
+    penalty: float = 0.001
+    toxic_weight: float = 12.0
 
 
 @dataclass(frozen=True)
@@ -62,17 +63,18 @@ class Model:
 def held_buckets(texts: list[bytes], settings: Settings, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (text number, bucket), each once, for the buckets where ``wanted`` is true."""
     # Blanks on both sides let n-grams show where a text's first and last words end.
-    data = np.frombuffer((b"  ".join([b"", *texts, b""])).lower(), dtype=np.uint8)
-    room = np.array([len(t) + 2 for t in texts])
+    lowered = [t.decode("utf-8", "replace").lower() for t in texts]
+    data = np.frombuffer("  ".join(["", *lowered, ""]).encode("utf-32-le"), dtype=np.uint32)
+    room = np.array([len(t) + 2 for t in lowered])
     room[0] += 1
     room[-1] += 1
     text_at = np.repeat(np.arange(len(texts)), room)
     pairs = []
-    for begin, size in product(range(0, len(data), BLOCK_BYTES), settings.sizes):
-        part = data[begin : begin + BLOCK_BYTES + size - 1].astype(np.uint64)
+    for begin, size in product(range(0, len(data), BLOCK_CHARACTERS), settings.sizes):
+        part = data[begin : begin + BLOCK_CHARACTERS + size - 1].astype(np.uint64)
         code = np.full(max(0, len(part) - size + 1), size, dtype=np.uint64)
         for i in range(size):
-            code = (code << np.uint64(8)) | part[i : i + len(code)]
+            code = code * HASH_FACTOR + part[i : i + len(code)]
         bucket = (mix(code) % np.uint64(settings.buckets)).astype(np.int64)
         at = np.flatnonzero(wanted[bucket])
         pairs.append(text_at[begin + at] * settings.buckets + bucket[at])
