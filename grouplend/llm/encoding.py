@@ -119,6 +119,13 @@ def encode_text(vocabulary: "tiktoken.Encoding", text: str) -> list[int]:
     return ids + vocabulary.encode_ordinary(text[at:])
 
 
+def vocabulary_size(path: str) -> int:
+    """One more than the largest id of a vocabulary file, added tokens included."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    return max([*content["model"]["vocab"].values(), *(token["id"] for token in content.get("added_tokens", []))]) + 1
+
+
 def word_end_encoder(path: str) -> PieceEncoder:
     """For a lower-casing vocabulary whose last token of every word ends in ``</w>``."""
     if path not in _encoders:

@@ -24,7 +24,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grouplend.llm.encoding import ENCODE_BYTES, word_end_encoder
+from grouplend.llm.encoding import ENCODE_BYTES, vocabulary_size, word_end_encoder
 from grouplend.llm.storage import run_folder, stored
 from grouplend.llm.word_arrays import text_batches
 
@@ -34,28 +34,33 @@ BATCH_SEQUENCES = 256
 _FILES = "file long, path string, n_tokens long, n_docs long"
 
 
-def sequence_type(length: int = SEQUENCE_LENGTH) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint16(), length)), ("mask", pa.list_(pa.bool_(), length))])
+def id_type(tokenizer: str, end: int) -> np.dtype:
+    """The smallest unsigned type, of 16 bits or 32, that holds every id of a vocabulary and the end token."""
+    return np.dtype(np.uint16 if max(vocabulary_size(tokenizer) - 1, end) < 1 << 16 else np.uint32)
+
+
+def sequence_type(length: int = SEQUENCE_LENGTH, kind: np.dtype = np.dtype(np.uint16)) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.bool_(), length))])
 
 
 def _opened(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(path if path.split("/")[0].endswith(":") else f"file://{path}")
 
 
-def _write(folder: str, table: pa.Table, length: int) -> pa.Table:
+def _write(folder: str, table: pa.Table, length: int, kind: np.dtype) -> pa.Table:
     """One file of sequences and its index, from rows (file, doc_id, ids)."""
     table = table.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
     order = np.argsort(table["doc_id"].is_valid().to_numpy(), kind="stable")
     table = table.take(order)
-    ids = np.frombuffer(b"".join(table["ids"].to_pylist()), dtype=np.uint16)
-    count = np.array([len(x) // 2 for x in table["ids"].to_pylist()])
-    padded = np.zeros(-(-len(ids) // length) * length, dtype=np.uint16)
+    ids = np.frombuffer(b"".join(table["ids"].to_pylist()), dtype=kind)
+    count = np.array([len(x) // kind.itemsize for x in table["ids"].to_pylist()])
+    padded = np.zeros(-(-len(ids) // length) * length, dtype=kind)
     padded[: len(ids)] = ids
     mask = np.arange(len(padded)) < len(ids)
     name = uuid.uuid4().hex
     filesystem, root = _opened(folder)
     filesystem.create_dir(root, recursive=True)
-    schema = sequence_type(length)
+    schema = sequence_type(length, kind)
     with filesystem.open_output_stream(f"{root}/{name}.arrow") as out, pa.ipc.new_stream(out, schema) as writer:
         for a in range(0, len(padded), step := BATCH_SEQUENCES * length):
             writer.write_batch(pa.record_batch([
@@ -69,6 +74,7 @@ def _write(folder: str, table: pa.Table, length: int) -> pa.Table:
 def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = 1, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Write all documents; returns the written files (file, path, n_tokens, n_docs) in order of their ids."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
+    kind = id_type(tokenizer, end)
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     n_files = size // FILE_BYTES + 1
     bounds = np.unique(docs.approxQuantile("doc_id", [i / n_files for i in range(1, n_files)], 0.1 / n_files)) if n_files > 1 else np.zeros(0)
@@ -77,14 +83,14 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end: int = 1
         own = word_end_encoder(tokenizer)
         for batch, texts in text_batches(batches, limit=ENCODE_BYTES):
             ids, count = own(texts)
-            parts = np.split(ids.astype(np.uint16), np.cumsum(count)[:-1])
+            parts = np.split(ids.astype(kind), np.cumsum(count)[:-1])
             doc_id = batch.column("doc_id").fill_null(-(1 << 63)).to_numpy()
-            last = np.array([end], dtype=np.uint16).tobytes()
+            last = np.array([end], dtype=kind).tobytes()
             yield pa.record_batch([pa.array(np.searchsorted(bounds, doc_id, side="right")), batch.column("doc_id"),
                                    pa.array([x.tobytes() + last for x in parts], pa.binary())], ["file", "doc_id", "ids"])
 
     rows = docs.mapInArrow(encode, "file long, doc_id long, ids binary")
-    return stored(rows.groupBy("file").applyInArrow(lambda table: _write(f"{folder}/files", table, length), _FILES), f"{folder}/list")
+    return stored(rows.groupBy("file").applyInArrow(lambda table: _write(f"{folder}/files", table, length, kind), _FILES), f"{folder}/list")
 
 
 def read_sequences(path: str) -> tuple[list[pa.RecordBatch], pa.Table]:
