@@ -26,6 +26,7 @@ from grouplend.functions.payments import PAID_TIME_EXPR, parse_payment_time
 DEFAULT_GRACE_DAYS = 5
 
 LABEL_COLUMNS = ["installment_id", "loan_id", "due_date", "paid_time", "fpd_deadline", "fpd"]
+LABEL_SCHEMA = "installment_id bigint, loan_id bigint, due_date date, paid_time timestamp, fpd_deadline timestamp, fpd int"
 
 
 def first_installments(installments: DataFrame, grace_days: int = DEFAULT_GRACE_DAYS) -> DataFrame:

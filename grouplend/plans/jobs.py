@@ -7,9 +7,10 @@ table so callers continue from written data.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from grouplend.functions.payments import PAID_TIME_EXPR, is_unreadable_payment
@@ -23,6 +24,8 @@ from grouplend.plans.workspace import as_of_tag, job_path
 from grouplend.sources.schemas import SCHEMAS
 from grouplend.sources.tables import Tables, write_table
 
+MONTH_FILES = 16  # most files that hold the labels of one month
+
 
 def fpd_label_job(t: Tables, as_of, grace_days: int = label_ops.DEFAULT_GRACE_DAYS,
                   output_dir: str | None = None) -> DataFrame:
@@ -89,52 +92,74 @@ def point_in_time_job(t: Tables, as_of, output_dir: str | None = None) -> DataFr
 # ---------------------------------------------------------------- upsert
 
 
-def _committed_versions(spark: SparkSession, table_path: str) -> DataFrame | None:
+_LOG_SCHEMA = "version bigint, as_of string, month int, batch string, rows bigint, digest decimal(38,0)"
+
+
+def _month() -> Column:
+    return (F.year("due_date") * 100 + F.month("due_date")).alias("month")
+
+
+def _month_digests(labels: DataFrame) -> DataFrame:
+    """Rows and an order-free checksum of the labels of each due month."""
+    digest = F.sum(F.xxhash64(*label_ops.LABEL_COLUMNS).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return labels.groupBy(_month()).agg(F.count(F.lit(1)).alias("rows"), digest.alias("digest"))
+
+
+def _current_months(spark: SparkSession, table_path: str) -> list[Row]:
+    """The last committed state of each month; the log has one row for each month that a run replaced."""
     try:
-        return spark.read.parquet(f"{table_path}/_commits")
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{table_path}/log")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return None
+            return []
         raise
+    return log.groupBy("month").agg(F.max_by(F.struct(*log.columns), "version").alias("last")).select("last.*").collect()
 
 
 def current_label_table(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The latest committed version of an upserted label table, or None."""
-    commits = _committed_versions(spark, table_path)
-    if commits is None:
+    """The committed rows of an upserted label table, or None before its first run."""
+    months = _current_months(spark, table_path)
+    if not months:
         return None
-    last = commits.agg(F.max("version").alias("v")).first()["v"]
-    return None if last is None else spark.read.parquet(f"{table_path}/v={last}")
-
-
-def same_rows(current: DataFrame, incoming: DataFrame) -> bool:
-    """Whether two label tables hold the same rows."""
-    columns = incoming.columns
-    return current.columns == columns and current.exceptAll(incoming).isEmpty() and incoming.exceptAll(current).isEmpty()
+    folders = [f"{table_path}/labels/{m['batch']}/month={m['month']}" for m in months if m["rows"]]
+    if not folders:
+        return spark.createDataFrame([], label_ops.LABEL_SCHEMA)
+    return spark.read.schema(label_ops.LABEL_SCHEMA).parquet(*folders)
 
 
 def fpd_label_upsert(t: Tables, as_of, table_path: str | None = None, output_dir: str | None = None,
                      grace_days: int = label_ops.DEFAULT_GRACE_DAYS) -> DataFrame:
-    """Bring a versioned label table to the labels at ``as_of``.
+    """Merge the labels at ``as_of`` into a label table that is kept by due month.
+
+    Only months whose labels changed are written: new labels join their month,
+    changed ones are replaced by installment id, and those no longer due leave.
+    Changes show in a checksum of each month, so stored labels aren't read.
 
-    Labels that changed are replaced, and those whose installment is no longer
-    due are dropped.  A run without changes adds no version.  Otherwise it writes a complete new version, then appends one row to the commit
-    log.  Readers see only committed versions, so a run stopped midway leaves
-    the table as it was, and rerunning repeats the same merge.
+    A run writes its months to a folder of its own and then commits them all
+    with one file of the log.  Readers see only committed months, so a run
+    stopped midway leaves the table as it was and can simply be repeated.
     """
     spark = t.spark
     table_path = table_path or job_path(spark, "label_table", output_dir=output_dir)
-    commits = _committed_versions(spark, table_path)
-    last = None if commits is None else commits.agg(F.max("version").alias("v")).first()["v"]
-    current = None if last is None else spark.read.parquet(f"{table_path}/v={last}")
-    version = 1 if last is None else last + 1
+    known = {m["month"]: m for m in _current_months(spark, table_path)}
     incoming = label_ops.fpd_label(t["loan_installments"], as_of, grace_days)
-    if current is not None and same_rows(current, incoming):
-        return current
-    write_table(incoming, f"{table_path}/v={version}")
-    log = spark.createDataFrame([(version, as_of_tag(as_of))], "version bigint, as_of string")
-    log.coalesce(1).write.mode("append").parquet(f"{table_path}/_commits")
-    return spark.read.parquet(f"{table_path}/v={version}")
+    found = {m["month"]: (m["rows"], m["digest"]) for m in _month_digests(incoming).collect()}
+    changed = [m for m, state in found.items() if m not in known or (known[m]["rows"], known[m]["digest"]) != state]
+    emptied = [m for m, last in known.items() if last["rows"] and m not in found]
+    if changed or emptied:
+        version, batch = 1 + max((m["version"] for m in known.values()), default=0), uuid.uuid4().hex
+        path = f"{table_path}/labels/{batch}"
+        written = []
+        if changed:
+            rows = incoming.withColumn("month", _month()).filter(F.col("month").isin(changed))
+            write_table(rows.repartition("month", F.pmod("installment_id", F.lit(MONTH_FILES))), path, partition_by=["month"])
+            # The log describes what was stored, even if a source changed since it was compared.
+            written = _month_digests(spark.read.parquet(path)).collect()
+        entries = [(version, as_of_tag(as_of), m["month"], batch, m["rows"], m["digest"]) for m in written]
+        entries += [(version, as_of_tag(as_of), m, batch, 0, None) for m in emptied]
+        spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/log")
+    stored = current_label_table(spark, table_path)
+    return spark.createDataFrame([], label_ops.LABEL_SCHEMA) if stored is None else stored
 
 
 # ---- equivalent SQL (DuckDB)
