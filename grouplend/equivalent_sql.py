@@ -15,6 +15,7 @@ MODULES = [
     "grouplend.operators.guarantor", "grouplend.operators.branch", "grouplend.operators.history",
     "grouplend.operators.rings", "grouplend.operators.references", "grouplend.operators.point_in_time",
     "grouplend.operators.portfolio", "grouplend.plans.jobs", "grouplend.streaming.alerts",
+    "grouplend.streaming.saving_periods",
 ]
 
 

@@ -28,6 +28,7 @@ from grouplend.operators import portfolio as portfolio_ops
 from grouplend.operators import product as product_ops
 from grouplend.operators import profiling as prof
 from grouplend.operators import rings as ring_ops
+from grouplend.operators import risk_bands
 from grouplend.operators import sampling as sampling_ops
 from grouplend.operators import savings as savings_ops
 from grouplend.operators.point_in_time import POINT_IN_TIME_COLUMNS
@@ -37,6 +38,7 @@ from grouplend.plans.workspace import as_of_tag, job_path
 from grouplend.sources.tables import Tables
 from grouplend.streaming import alerts as alert_stream
 from grouplend.streaming import labels as label_stream
+from grouplend.streaming import saving_periods as period_stream
 from grouplend.streaming import savings_totals as savings_stream
 
 DEFAULT_AS_OF = "2025-09-01T00:00:00Z"
@@ -509,6 +511,11 @@ def default_capture_by_decile(spark, source_dir, as_of=DEFAULT_AS_OF, settings:
     return monitoring.capture_by_decile(score_models(spark, source_dir, as_of, settings))
 
 
+def monotone_risk_bands(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Bands of each numeric feature whose default rate only rises or only falls."""
+    return risk_bands.monotone_risk_bands(_matrix(spark, source_dir, as_of))
+
+
 def feature_drift_report(spark, source_dir, as_of=DEFAULT_AS_OF, cut=DRIFT_CUT) -> DataFrame:
     """How far each feature has moved among loans disbursed since ``cut``."""
     disbursals = _spine(spark, source_dir, as_of).select("installment_id", "disbursed_at")
@@ -580,6 +587,12 @@ def missed_payment_alerts(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
     return alert_stream.missed_payment_alerts(spark, source_dir, _t(spark, source_dir)["loan_accounts"], folder, as_of)
 
 
+def savings_activity_sessions(spark, source_dir) -> DataFrame:
+    """Each member's periods of steady saving."""
+    folder = f"{_job_root(spark, source_dir)}/saving_periods"
+    return period_stream.savings_activity_sessions(spark, source_dir, _t(spark, source_dir)["savings_accounts"], folder)
+
+
 def streaming_member_savings_totals(spark, source_dir) -> DataFrame:
     root = f"{_job_root(spark, source_dir)}/stream_savings_totals"
     return savings_stream.streaming_member_savings_totals(
