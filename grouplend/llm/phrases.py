@@ -71,7 +71,8 @@ class Pieces:
         self.piece = np.cumsum(self.data == 10, dtype=np.int32)[self.starts]
         text_ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
         self.text = np.searchsorted(text_ends, self.starts, side="right")
-        self.words = mix(byte_span_hashes(self.data, self.starts, self.ends) ^ languages[self.text])
+        # Languages are mixed first: unmixed, "es" in de and "de" in es would have the same hash.
+        self.words = mix(byte_span_hashes(self.data, self.starts, self.ends) ^ mix(languages)[self.text])
 
     def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Number of words, hash from each word on, and whether so many words are left in the piece."""

@@ -57,6 +57,13 @@ def test_phrases_equal_counting_them_all(spark, settings):
     assert len(got) > 40 and got == brute_force(rows, settings)
 
 
+def test_words_spelled_like_a_language_count_in_their_own_language(spark):
+    rows = [(1, "es gibt, " * 40 + "de gibt, " * 3, "de"), (2, "casa de campo. " * 50 + "es de; " * 35, "es"), (3, "en fin, " * 31, "en"), (4, "de fin, " * 33, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = sorted(map(tuple, phrases.collocations(docs, run_folder(spark, "test")).collect()))
+    assert got and got == brute_force(rows, phrases.Settings())
+
+
 def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
     marked = phrases.marked
 
