@@ -57,6 +57,24 @@ def test_models_learn_signal_and_reload(spark, planted, tmp_path):
     assert all(a > 0.75 for a in aucs.values()), aucs
 
 
+def test_network_rows_are_spread_evenly_over_all_cores(spark, planted, monkeypatch):
+    class Fitted(Exception):
+        pass
+
+    class Estimator:
+        def fit(self, rows):
+            raise Fitted(rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect())
+
+    monkeypatch.setattr(mdl, "make_estimator", lambda *args, **kwargs: Estimator())
+    monkeypatch.setitem(mdl.FEWEST_ROWS_PER_PARTITION, "neural_net", 100)
+    data = mdl.prepare_split(split_matrix(planted))
+    for fit in (lambda: mdl.fit_model("neural_net", data),):
+        with pytest.raises(Fitted) as found:
+            fit()
+        sizes = found.value.args[0]
+        assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.3 * min(sizes)
+
+
 def test_standardizer_population_scale(spark):
     from pyspark.ml.linalg import Vectors
 
