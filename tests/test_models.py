@@ -68,7 +68,7 @@ def test_network_rows_are_spread_evenly_over_all_cores(spark, planted, monkeypat
     monkeypatch.setattr(mdl, "make_estimator", lambda *args, **kwargs: Estimator())
     monkeypatch.setitem(mdl.FEWEST_ROWS_PER_PARTITION, "neural_net", 100)
     data = mdl.prepare_split(split_matrix(planted))
-    for fit in (lambda: mdl.fit_model("neural_net", data),):
+    for fit in (lambda: mdl.fit_model("neural_net", data), lambda: mdl.validation_metrics(data)):
         with pytest.raises(Fitted) as found:
             fit()
         sizes = found.value.args[0]
