@@ -108,7 +108,7 @@ def _month_digests(labels: DataFrame) -> DataFrame:
 def _current_months(spark: SparkSession, table_path: str) -> list[Row]:
     """The last committed state of each month; the log has one row for each month that a run replaced."""
     try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{table_path}/log")
+        log = spark.read.schema(_LOG_SCHEMA).parquet(f"{table_path}/_commits")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return []
@@ -157,7 +157,7 @@ def fpd_label_upsert(t: Tables, as_of, table_path: str | None = None, output_dir
             written = _month_digests(spark.read.parquet(path)).collect()
         entries = [(version, as_of_tag(as_of), m["month"], batch, m["rows"], m["digest"]) for m in written]
         entries += [(version, as_of_tag(as_of), m, batch, 0, None) for m in emptied]
-        spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/log")
+        spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table_path}/_commits")
     stored = current_label_table(spark, table_path)
     return spark.createDataFrame([], label_ops.LABEL_SCHEMA) if stored is None else stored
 
