@@ -1,5 +1,7 @@
 """Preparation and models on a frame with a planted signal (made up for the test)."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 from grouplend.operators import evaluation as ev
 from grouplend.operators import models as mdl
 from grouplend.operators import preprocessing as prep
-from grouplend.plans.training import split_matrix
+from grouplend.plans.training import score_all, split_matrix
 
 
 @pytest.fixture(scope="module")
@@ -75,6 +77,21 @@ def test_network_rows_are_spread_evenly_over_all_cores(spark, planted, monkeypat
         assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 1.3 * min(sizes)
 
 
+def test_models_of_many_short_jobs_are_fitted_side_by_side(spark, monkeypatch):
+    everyone = Barrier(len(mdl.MODEL_NAMES) - 1, timeout=30)
+
+    def fit(name, data, settings):
+        if name != "random_forest":
+            everyone.wait()
+        return [name], spark.createDataFrame([(name,)], "model string")
+
+    monkeypatch.setattr(mdl, "train_and_score", fit)
+    rows = spark.range(1)
+    fitted, scores = score_all(mdl.PreparedSplit(rows, rows, None, None, 1))
+    assert fitted == {name: [name] for name in mdl.MODEL_NAMES}
+    assert [r["model"] for r in scores.collect()] == mdl.MODEL_NAMES
+
+
 def test_standardizer_population_scale(spark):
     from pyspark.ml.linalg import Vectors
 
