@@ -53,7 +53,7 @@ def test_forest_learns_the_rule_from_dealt_rows(rows, tmp_path):
 def test_deep_models_finish_branches_in_tasks(rows, monkeypatch):
     called = []
     monkeypatch.setattr(mdl, "fit_deep_trees", lambda *args: called.append(args[-1]) or "model")
-    for name in mdl.BRANCH_ROWS:
+    for name in ("decision_tree", "random_forest"):
         data = mdl.PreparedSplit(rows, rows, type("Plan", (), {"slot_names": lambda self: list("abcde")})(), None, N)
         assert mdl.fit_model(name, data) == ["model"]
-    assert 100_000 in called and len(called) == len(mdl.BRANCH_ROWS)
+    assert called == [20_000, 100_000]
