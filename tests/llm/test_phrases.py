@@ -78,6 +78,15 @@ def test_a_full_bitmap_changes_nothing(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, run_folder(spark, "test"), settings).collect())) == brute_force(rows, settings)
 
 
+def test_the_longest_phrases_cause_no_further_scan(spark, monkeypatch):
+    scans, scan = [], phrases.scan
+    monkeypatch.setattr(phrases, "scan", lambda *args: scans.append(args) or scan(*args))
+    rows = [(i, "a b c d, " * 40, "en") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    assert sorted(map(tuple, phrases.collocations(docs, run_folder(spark, "test")).collect())) == brute_force(rows, phrases.Settings())
+    assert len(scans) == 5  # the last one counts "a b c d" in the other shard
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     n = (1 << 60) + 1
     table = spark.createDataFrame([("en", "a", n), ("en", "b", n + 2), ("en", "a b", n)], "lang string, phrase string, a long")
